@@ -1,0 +1,17 @@
+"""Access to the DuckDB reference SQL kept beside the operators and plans.
+
+Each ``.sql`` file states, for the raw tables registered as views under their
+own names, what one job returns.  Tests run it with DuckDB and compare it with
+the Spark job.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(relative_path: str) -> str:
+    """Text of ``erfwise/<relative_path>``, e.g. ``"operators/top_suburbs.sql"``."""
+    package, _, filename = relative_path.rpartition("/")
+    anchor = "erfwise" + ("." + package.replace("/", ".") if package else "")
+    return resources.files(anchor).joinpath(filename).read_text(encoding="utf-8")
