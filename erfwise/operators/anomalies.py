@@ -21,10 +21,18 @@ def _z(observed, mean, std):
     return F.when(std > 0, (observed - mean) / std)
 
 
-def row_count_anomalies(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
+def detector_records(lines: DataFrame) -> DataFrame:
+    """Distinct JSON records with the fields both detectors read.
+
+    Both detectors start from this one plan, so its de-duplication shuffle is
+    computed once and reused.
+    """
+    return json_records(lines, columns=["timestamp", "component", "level", "row_count"])
+
+
+def row_count_anomalies(records: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Reported row counts whose z-score within their component exceeds ``threshold``."""
-    events = json_records(lines, F.col("row_count").isNotNull(),
-                          ["timestamp", "component", "row_count"])
+    events = records.where(F.col("row_count").isNotNull())
     stats = events.groupBy(F.col("component").alias("_component")).agg(
         F.avg("row_count").alias("_mean"), F.stddev_samp("row_count").alias("_std"))
     scored = events.join(stats, F.col("component").eqNullSafe(F.col("_component"))).select(
@@ -36,16 +44,14 @@ def row_count_anomalies(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
         F.col("timestamp").alias("window_start"), "observed", "expected", "z_score")
 
 
-def failure_bursts(lines: DataFrame, width: str = "1 hour", threshold: float = 3.0,
+def failure_bursts(records: DataFrame, width: str = "1 hour", threshold: float = 3.0,
                    min_failures: int = 3) -> DataFrame:
     """Windows in which a component logged far more ERROR/CRITICAL records than usual.
 
     The baseline is the component's failures per active window (windows holding
     any of its records).
     """
-    records = json_records(lines, F.col("timestamp").isNotNull(),
-                           ["timestamp", "component", "level"])
-    per_window = records.groupBy("component", F.window("timestamp", width).start.alias("ws")).agg(
+    per_window = records.where(F.col("timestamp").isNotNull()).groupBy("component", F.window("timestamp", width).start.alias("ws")).agg(
         F.count_if(F.col("level").isin("ERROR", "CRITICAL")).alias("failures"))
     stats = per_window.groupBy(F.col("component").alias("_component")).agg(
         F.avg("failures").alias("_mean"), F.stddev_samp("failures").alias("_std"))
@@ -61,5 +67,7 @@ def failure_bursts(lines: DataFrame, width: str = "1 hour", threshold: float = 3
 
 
 def log_anomalies(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Both detectors, stacked."""
-    return row_count_anomalies(lines, threshold).unionByName(failure_bursts(lines, threshold=threshold))
+    """Both detectors over the same records, stacked."""
+    records = detector_records(lines)
+    return row_count_anomalies(records, threshold).unionByName(
+        failure_bursts(records, threshold=threshold))

@@ -36,9 +36,15 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...],
-                       fmt: str = "parquet") -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
+                       fmt: str = "parquet", rebalance: bool = True) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for.
+
+    Rows are rebalanced on the partition columns first (adaptive execution
+    splits oversized partitions), so each partition gets a few well-sized files
+    rather than one small file per upstream task.
+    """
+    out = df.hint("rebalance", *partition_by) if rebalance else df
+    (out.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
 
 

@@ -28,9 +28,11 @@ RECORD_FIELDS = (
     ("execution_time_seconds", T.DoubleType()),
 )
 
+_CORRUPT = "_corrupt_record"
 _JSON_SCHEMA = T.StructType(
     [T.StructField("timestamp", T.StringType())]
-    + [T.StructField(name, dtype) for name, dtype in RECORD_FIELDS])
+    + [T.StructField(name, dtype) for name, dtype in RECORD_FIELDS]
+    + [T.StructField(_CORRUPT, T.StringType())])
 
 #: Columns of a parsed log record, in order.
 RECORD_COLUMNS = ("log_file", "byte_offset", "raw", "is_json", "timestamp") + tuple(
@@ -39,11 +41,18 @@ RECORD_COLUMNS = ("log_file", "byte_offset", "raw", "is_json", "timestamp") + tu
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 
 
+#: White space JSON allows around a value.
+JSON_SPACE = " \t\r\n"
+
+
+def _braced(raw: Column) -> Column:
+    trimmed = F.btrim(raw, F.lit(JSON_SPACE))
+    return trimmed.startswith("{") & trimmed.endswith("}")
+
+
 def is_json_object(raw: Column) -> Column:
     """True when the whole text (outer white space aside) is one JSON object."""
-    trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}")
-                      & F.json_object_keys(raw).isNotNull(), F.lit(False))
+    return F.coalesce(_braced(raw) & F.json_object_keys(raw).isNotNull(), F.lit(False))
 
 
 def iso_utc_timestamp(text: Column) -> Column:
@@ -56,15 +65,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every delivered line with its parsed fields (no de-duplication).
 
     Fields of the wrong JSON type are null; unknown fields are ignored; a line
-    that is not a JSON object has only ``raw`` and ``is_json`` filled.
+    that is not a JSON object has only ``raw`` and ``is_json`` filled.  Each
+    line is parsed once: the parsed struct is its own projection, and the full
+    validity check runs only for the rare lines the parser flags.
     """
-    flag = is_json_object(F.col("value"))
-    parsed = F.from_json(F.col("value"), _JSON_SCHEMA)
-    fields = [F.when(flag, parsed[name]).alias(name) for name, _ in RECORD_FIELDS]
-    return lines.select(
-        "log_file", "byte_offset", F.col("value").alias("raw"), flag.alias("is_json"),
-        F.when(flag, iso_utc_timestamp(parsed["timestamp"])).alias("timestamp"),
-        *fields)
+    parsed = lines.select("log_file", "byte_offset", F.col("value").alias("raw"),
+                          F.from_json(F.col("value"), _JSON_SCHEMA,
+                                      {"columnNameOfCorruptRecord": _CORRUPT}).alias("_p"))
+    valid = F.coalesce(
+        _braced(F.col("raw")) & (F.col(f"_p.{_CORRUPT}").isNull()
+                                 | F.json_object_keys(F.col("raw")).isNotNull()),
+        F.lit(False))
+    flagged = parsed.select("log_file", "byte_offset", "raw", valid.alias("is_json"), "_p")
+    kept = flagged.select("log_file", "byte_offset", "raw", "is_json",
+                          F.when(F.col("is_json"), F.col("_p")).alias("_r"))
+    return kept.select(
+        "log_file", "byte_offset", "raw", "is_json",
+        iso_utc_timestamp(F.col("_r.timestamp")).alias("timestamp"),
+        *[F.col(f"_r.{name}").alias(name) for name, _ in RECORD_FIELDS])
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
@@ -73,8 +91,13 @@ def distinct_lines(df: DataFrame) -> DataFrame:
 
 
 def log_records(lines: DataFrame) -> DataFrame:
-    """The parsed log table: one row per distinct line, non-JSON lines kept and flagged."""
-    return distinct_lines(parse_lines(lines)).select(*RECORD_COLUMNS)
+    """The parsed log table: one row per distinct line, non-JSON lines kept and flagged.
+
+    Raw lines are de-duplicated first, so the shuffle carries the text once and
+    parsing runs, spread over the shuffle's partitions, on distinct lines only.
+    """
+    unique = distinct_lines(lines.select(*LINE_KEY, "value"))
+    return parse_lines(unique).select(*RECORD_COLUMNS)
 
 
 def json_records(lines: DataFrame, condition: Column | None = None,
