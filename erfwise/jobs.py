@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erfwise.functions.pricing import SALES_COLUMNS
-from erfwise.operators import (anomalies, landing, leases, logs, reports, runs, sales,
-                               snapshots, storage)
+from erfwise.operators import (anomalies, landing, leases, logs, quality, reports, runs,
+                               sales, snapshots, storage)
 from erfwise.operators.prediction import train_price_model
 from erfwise.plans import catalog, etl, export, history, ingest
 from erfwise.plans import reports as suite
@@ -360,3 +360,17 @@ def landing_schema_violations(spark, folder):
 def landing_file_audit(spark, folder):
     return landing.file_audit(_t(spark, folder, "lake_files"),
                               _t(spark, folder, "landing_csv_lines"))
+
+
+# ---- data quality --------------------------------------------------------------------------
+
+def sales_price_outliers(spark, folder):
+    return quality.price_outliers(_clean(spark, folder))
+
+
+def landing_duplicate_files(spark, folder):
+    return quality.duplicate_landed_files(_t(spark, folder, "landing_csv_lines"))
+
+
+def log_delivery_lag(spark, folder):
+    return quality.log_delivery_lag(_lines(spark, folder))

@@ -61,26 +61,27 @@ def iso_utc_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every delivered line with its parsed fields (no de-duplication).
 
     Fields of the wrong JSON type are null; unknown fields are ignored; a line
     that is not a JSON object has only ``raw`` and ``is_json`` filled.  Each
     line is parsed once: the parsed struct is its own projection, and the full
-    validity check runs only for the rare lines the parser flags.
+    validity check runs only for the rare lines the parser flags.  Columns named
+    in ``keep`` are carried through unchanged.
     """
-    parsed = lines.select("log_file", "byte_offset", F.col("value").alias("raw"),
+    parsed = lines.select("log_file", "byte_offset", *keep, F.col("value").alias("raw"),
                           F.from_json(F.col("value"), _JSON_SCHEMA,
                                       {"columnNameOfCorruptRecord": _CORRUPT}).alias("_p"))
     valid = F.coalesce(
         _braced(F.col("raw")) & (F.col(f"_p.{_CORRUPT}").isNull()
                                  | F.json_object_keys(F.col("raw")).isNotNull()),
         F.lit(False))
-    flagged = parsed.select("log_file", "byte_offset", "raw", valid.alias("is_json"), "_p")
-    kept = flagged.select("log_file", "byte_offset", "raw", "is_json",
+    flagged = parsed.select("log_file", "byte_offset", *keep, "raw", valid.alias("is_json"), "_p")
+    kept = flagged.select("log_file", "byte_offset", *keep, "raw", "is_json",
                           F.when(F.col("is_json"), F.col("_p")).alias("_r"))
     return kept.select(
-        "log_file", "byte_offset", "raw", "is_json",
+        "log_file", "byte_offset", *keep, "raw", "is_json",
         iso_utc_timestamp(F.col("_r.timestamp")).alias("timestamp"),
         *[F.col(f"_r.{name}").alias(name) for name, _ in RECORD_FIELDS])
 

@@ -17,3 +17,13 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def stack_tables(frames: list[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping duplicates; missing columns become null."""
+    if not frames:
+        raise ValueError("nothing to stack")
+    stacked = frames[0]
+    for df in frames[1:]:
+        stacked = stacked.unionByName(df, allowMissingColumns=True)
+    return stacked

@@ -158,3 +158,17 @@ def test_header_fields(spark):
     r = leases.header_fields(df).first()
     assert (r.lease_date_text, r.lease_date, r.landlord, r.tenant, r.property) == \
         ("2024-02-30", None, "Zoë Naidoo", None, "1 Main Rd")
+
+
+def test_price_outliers_flag_only_implausible_sales(spark):
+    from erfwise.operators.quality import price_outliers
+
+    rows = [(f"n{i}", dt.date(2024, 1, 1), "North", "Oak", "House", 1_500_000 + i * 1000, 100)
+            for i in range(6)]
+    rows += [("big", dt.date(2024, 1, 1), "North", "Oak", "House", 1_500_000_000, 100),
+             ("tiny", dt.date(2024, 1, 1), "North", "Oak", "House", 1_500, 100),
+             ("free", dt.date(2024, 1, 1), "North", "Oak", "House", 0, 100),
+             ("alone", dt.date(2024, 1, 1), "North", "Elm", "House", 1_450_000, 100)]
+    df = spark.createDataFrame([r + ("f.csv", LANDED) for r in rows], SALES_DDL)
+    got = {r.sale_id: r.reason for r in price_outliers(sales.clean_sales(df)).collect()}
+    assert got == {"big": "HIGH", "tiny": "LOW", "free": "NON_POSITIVE_PRICE"}

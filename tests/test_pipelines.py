@@ -161,3 +161,33 @@ def test_snapshot_history_and_reads(spark, scratch):
     assert sorted(r.sale_id for r in spark.read.parquet(dest).where("snapshot_id = 2").collect()) \
         == ["s1"]
     assert spark.read.parquet(dest).where("snapshot_id = 1").count() == 1
+
+
+def test_sql_reports_over_views_agree_with_dataframe_reports(spark, small_tables, scratch):
+    from erfwise.operators import reports, sales as sales_ops
+    from erfwise.plans import views
+    from erfwise.sources.tables import read_table, table_path
+
+    leases_dest, sales_dest = f"{scratch}/leases", f"{scratch}/sales"
+    etl.load_leases(spark, table_path(small_tables, "lease_documents"), leases_dest,
+                    grain="document", log=JobLog("t", io.StringIO()))
+    etl.load_sales(spark, table_path(small_tables, "property_sales"), sales_dest,
+                   log=JobLog("t", io.StringIO()))
+    views.register_cleaned_tables(spark, leases_dest, sales_dest)
+    clean = sales_ops.clean_sales(read_table(spark, small_tables, "property_sales"))
+    by_sql = [tuple(r) for r in views.run_report_sql(spark, "region_sales_summary").collect()]
+    by_df = [tuple(r) for r in reports.region_sales_summary(clean).collect()]
+    assert [r[:2] + r[3:] for r in by_sql] == [r[:2] + r[3:] for r in by_df]
+    audit_sql = sorted(tuple(r) for r in views.run_report_sql(spark, "compliance_audit").collect())
+    assert [r[:2] for r in audit_sql] == sorted(
+        (r.compliance_status, r.contract_count)
+        for r in reports.compliance_audit(spark.read.parquet(leases_dest)).collect())
+
+
+def test_stack_tables_by_name(spark):
+    from erfwise.sources.tables import stack_tables
+
+    a = spark.createDataFrame([(1, "x")], "id int, v string")
+    b = spark.createDataFrame([("y", 2, True)], "v string, id int, extra boolean")
+    got = sorted(tuple(r) for r in stack_tables([a, b, a]).collect())
+    assert got == [(1, "x", None), (1, "x", None), (2, "y", True)]
