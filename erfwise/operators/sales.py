@@ -85,16 +85,13 @@ def merge_current_state(current: DataFrame | None, updates: DataFrame,
 def duplicate_keys(raw: DataFrame, key: str = "sale_id") -> DataFrame:
     """Keys on more than one row: ``copies`` rows, ``versions`` distinct rows.
 
-    Distinct rows are counted with nulls equal to each other.  Each row is first
-    reduced to a 128-bit fingerprint so the distinct step shuffles small keys.
+    Distinct rows are counted with nulls equal to each other.  Two exact
+    aggregates: rows are first collapsed per distinct row (each task merges its
+    own repeats before the shuffle), then counted per key.
     """
-    others = [c for c in raw.columns if c != key]
-    fingerprint = F.struct(F.xxhash64(*[F.col(c) for c in others]),
-                           F.hash(*[F.col(c) for c in others]),
-                           F.sha2(F.to_json(F.struct(*[F.col(c) for c in others])), 256))
-    return (raw.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct(fingerprint).alias("versions"))
+    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (versions.groupBy(key)
+            .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("copies") > 1))
 
 
