@@ -51,7 +51,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A listing of every file under ``folder``: ``path``, ``length``, ``modified_at``.
 
     The binary-file source is used for its metadata only; file contents are
-    never read because ``content`` is not selected.
+    never read because ``content`` is not selected.  Like every Spark file
+    source it skips names starting with ``_`` or ``.`` (such as ``_SUCCESS``
+    markers); zero-byte files are listed.
     """
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return df.select("path", "length", F.col("modificationTime").alias("modified_at"))
