@@ -50,10 +50,20 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType | None = No
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A listing of every file under ``folder``: ``path``, ``length``, ``modified_at``.
 
-    The binary-file source is used for its metadata only; file contents are
-    never read because ``content`` is not selected.  Like every Spark file
-    source it skips names starting with ``_`` or ``.`` (such as ``_SUCCESS``
-    markers); zero-byte files are listed.
+    Uses the Hadoop file-system API (any supported scheme), as Spark's own file
+    index does, so zero-byte files and ``_SUCCESS`` markers are listed too.  The
+    listing is built on the driver; for very large lakes read a storage
+    inventory table (such as ``lake_files``) instead.
     """
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return df.select("path", "length", F.col("modificationTime").alias("modified_at"))
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = fs.listFiles(root, True)
+    rows = []
+    while entries.hasNext():
+        status = entries.next()
+        rows.append((status.getPath().toString(), int(status.getLen()),
+                     int(status.getModificationTime())))
+    listing = spark.createDataFrame(rows, "path string, length bigint, modified_ms bigint")
+    return listing.select("path", "length",
+                          F.timestamp_millis("modified_ms").alias("modified_at"))

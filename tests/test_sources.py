@@ -39,11 +39,11 @@ def test_manifest_lists_every_file_including_empty_ones(spark, scratch):
     folder = f"{scratch}/lake"
     _write(f"{folder}/raw/x.csv", "a,b\n1,2\n")
     _write(f"{folder}/raw/empty.csv", "")
-    _write(f"{folder}/raw/_SUCCESS", "")  # hidden by Spark's file index, like all _ and . names
+    _write(f"{folder}/raw/_SUCCESS", "")
     _write(f"{folder}/logs/j/1.log", "{}\n")
     got = {os.path.relpath(r.path.replace("file:", ""), folder): r.length
            for r in files.read_manifest(spark, folder).collect()}
-    assert got == {"raw/x.csv": 8, "raw/empty.csv": 0, "logs/j/1.log": 3}
+    assert got == {"raw/x.csv": 8, "raw/empty.csv": 0, "raw/_SUCCESS": 0, "logs/j/1.log": 3}
 
 
 def test_csv_readers(spark, scratch):
