@@ -191,3 +191,14 @@ def test_stack_tables_by_name(spark):
     b = spark.createDataFrame([("y", 2, True)], "v string, id int, extra boolean")
     got = sorted(tuple(r) for r in stack_tables([a, b, a]).collect())
     assert got == [(1, "x", None), (1, "x", None), (2, "y", True)]
+
+
+def test_command_line_exit_status(scratch):
+    import subprocess
+    import sys
+
+    ok = subprocess.run([sys.executable, "-m", "erfwise.cli", "--master", "local[2]", "etl",
+                         "--leases", f"{scratch}/missing", "--sales", f"{scratch}/missing",
+                         "--out", f"{scratch}/out"], capture_output=True, text=True, timeout=300)
+    assert ok.returncode == 1
+    assert "!! ALERT: ETL FAILURE !! - " in ok.stdout
