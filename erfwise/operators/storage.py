@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erfwise.functions.paths import is_folder, top_prefix
+from erfwise.operators.joins import small_side
 
 #: Default storage quota: 5 GiB.
 DEFAULT_QUOTA_BYTES = 5 * 1024 ** 3
@@ -67,9 +68,9 @@ def retention_report(lake_files: DataFrame, rules: DataFrame,
 
     Rules are matched on ``substring(path, 1, len(prefix)) = prefix``: one
     equi-join per distinct prefix length (a handful), longest first, so no
-    rule/file pairs are enumerated and Spark picks the join strategy from the
-    measured size of the rules.  Younger files get 'KEEP'; files no rule
-    covers get 'NONE'.  Nothing is deleted.
+    rule/file pairs are enumerated; the rules are broadcast once their row
+    count is checked.  Younger files get 'KEEP'; files no rule covers get
+    'NONE'.  Nothing is deleted.
     """
     lengths = sorted({r[0] for r in rules.select(F.length("prefix")).distinct().collect()},
                      reverse=True)
@@ -79,7 +80,8 @@ def retention_report(lake_files: DataFrame, rules: DataFrame,
         side = rules.where(F.length("prefix") == n).select(
             F.col("prefix").alias(f"_p{i}"), F.col("rule_id").alias(f"_r{i}"),
             F.col("action").alias(f"_a{i}"), F.col("after_days").alias(f"_d{i}"))
-        matched = matched.join(side, F.substring(F.col("path"), 1, n) == F.col(f"_p{i}"), "left")
+        matched = matched.join(small_side(side),
+                               F.substring(F.col("path"), 1, n) == F.col(f"_p{i}"), "left")
     pick = lambda stem: F.coalesce(*[F.col(f"{stem}{i}") for i in range(len(lengths))]) \
         if lengths else F.lit(None)
     age = F.datediff(F.to_date(F.lit(str(as_of))), F.to_date("modified_at"))
