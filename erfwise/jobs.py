@@ -374,3 +374,15 @@ def landing_duplicate_files(spark, folder):
 
 def log_delivery_lag(spark, folder):
     return quality.log_delivery_lag(_lines(spark, folder))
+
+
+def lease_landing_lag(spark, folder):
+    return leases.landing_lag_by_month(_t(spark, folder, "lease_documents"))
+
+
+def region_summary_normalized(spark, folder):
+    return reports.normalized_region_summary(_clean(spark, folder))
+
+
+def job_run_durations_by_day(spark, folder):
+    return runs.daily_run_durations(runs.job_runs(_lines(spark, folder)))

@@ -136,3 +136,30 @@ def compliance_by_month(leases: DataFrame) -> DataFrame:
                           three_state_status(F.col("document_body")).alias("compliance_status"))
             .groupBy("month", "compliance_status")
             .agg(F.count(F.lit(1)).alias("lease_count")))
+
+
+#: A lease landing more than this many days after its signing date counts as late.
+LATE_LEASE_DAYS = 30
+
+
+def landing_lag_by_month(leases: DataFrame, late_days: int = LATE_LEASE_DAYS) -> DataFrame:
+    """Per UTC month of landing: leases, leases with a valid header date, and the
+    days from that date to landing (mean to 2 places, maximum, and late count).
+
+    The header date comes from the labelled ``Date:`` line; parsing is a
+    projection and the monthly figures one aggregate.
+    """
+    from erfwise.functions.numeric import exact_sum, rounded_mean
+
+    dated = header_fields(leases).join(leases.select("source_file", "landed_at"), "source_file")
+    lag = F.datediff(F.to_date("landed_at"), F.col("lease_date"))
+    grouped = dated.groupBy(F.trunc(F.to_date("landed_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("leases"),
+        F.count("lease_date").alias("dated_leases"),
+        exact_sum(lag * 100).alias("_lag_sum"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(lag > late_days).alias("late_leases"))
+    return grouped.select(
+        "month", "leases", "dated_leases",
+        (rounded_mean(F.col("_lag_sum"), F.col("dated_leases")) / 100).alias("avg_lag_days"),
+        "max_lag_days", "late_leases")

@@ -130,3 +130,28 @@ def status_counts(classified: DataFrame) -> DataFrame:
 def _whole_table():
     from pyspark.sql import Window
     return Window.partitionBy()
+
+
+def canonical_region(region: str = "region"):
+    """A region name with surrounding spaces removed and words capitalised."""
+    return F.initcap(F.trim(F.col(region)))
+
+
+def normalized_region_summary(clean: DataFrame,
+                              threshold: int = LUXURY_THRESHOLD_ZAR) -> DataFrame:
+    """Region figures with dirty spellings (case, surrounding spaces) merged.
+
+    Per canonical region: how many spellings were merged, clean sales, the
+    rounded mean price and the exact luxury percentage (1 place); null regions
+    stay one group.  Largest first.
+    """
+    grouped = clean.groupBy(canonical_region().alias("region")).agg(
+        F.count_distinct("region").alias("spellings"),
+        F.count(F.lit(1)).alias("total_sales"),
+        exact_sum("price_zar").alias("_sum"),
+        F.count_if(F.col("price_zar") > F.lit(threshold)).alias("_lux"))
+    return (grouped.select(
+                "region", "spellings", "total_sales",
+                rounded_mean(F.col("_sum"), F.col("total_sales")).alias("avg_price"),
+                exact_percent(F.col("_lux"), F.col("total_sales"), 1, 26).alias("luxury_pct"))
+            .orderBy(F.desc("total_sales"), F.asc_nulls_first("region")))

@@ -47,17 +47,30 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
-def compare_rows(spark_rows, duck_rows, ordered: bool = False, digits: int = 9):
-    """Differences between two row lists, as a short list of messages (empty when equal)."""
-    a = [tuple(normalize(v, digits) for v in r) for r in spark_rows]
-    b = [tuple(normalize(v, digits) for v in r) for r in duck_rows]
+def _close(x, y, rel_tol: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel_tol, abs_tol=rel_tol)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel_tol) for a, b in zip(x, y))
+    return x == y
+
+
+def compare_rows(spark_rows, duck_rows, ordered: bool = False, rel_tol: float = 1e-9):
+    """Differences between two row lists, as a short list of messages (empty when equal).
+
+    Floats agree within ``rel_tol`` (sums of doubles depend on their order);
+    unordered results are sorted on values rounded to 6 significant digits first.
+    """
+    a = [tuple(normalize(v, 15) for v in r) for r in spark_rows]
+    b = [tuple(normalize(v, 15) for v in r) for r in duck_rows]
     if not ordered:
-        a, b = sorted(a, key=_key), sorted(b, key=_key)
+        coarse = lambda r: _key(tuple(normalize(v, 6) for v in r))
+        a, b = sorted(a, key=coarse), sorted(b, key=coarse)
     problems = []
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} vs duckdb {len(b)}")
     for i, (x, y) in enumerate(zip(a, b)):
-        if x != y:
+        if len(x) != len(y) or not all(_close(p, q, rel_tol) for p, q in zip(x, y)):
             problems.append(f"row {i}: spark {x} vs duckdb {y}")
             if len(problems) > 5:
                 break
