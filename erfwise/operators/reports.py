@@ -8,7 +8,7 @@ task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -108,13 +108,13 @@ def region_price_quantiles(clean: DataFrame, quantiles=PRICE_QUANTILES,
 def compliance_audit(classified: DataFrame, rounded: bool = False) -> DataFrame:
     """Per compliance status: lease count and exact percentage of all leases (2 places).
 
-    The total is a window sum over the handful of grouped rows, so the table is
-    scanned once.  ``rounded`` gives the wider ``decimal(27,2)`` of the rounding
+    The total is a window sum over the handful of grouped rows (one per
+    status), so the table is scanned once.  ``rounded`` gives the wider ``decimal(27,2)`` of the rounding
     variant; otherwise ``decimal(5,2)``.
     """
     counts = classified.groupBy("compliance_status").agg(
         F.count(F.lit(1)).alias("contract_count"))
-    total = F.sum("contract_count").over(_whole_table())
+    total = F.sum("contract_count").over(Window.partitionBy())
     precision = 27 if rounded else 5
     return counts.select(
         "compliance_status", "contract_count",
@@ -127,11 +127,6 @@ def status_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy("compliance_status").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _whole_table():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def canonical_region(region: str = "region"):
     """A region name with surrounding spaces removed and words capitalised."""
     return F.initcap(F.trim(F.col(region)))
