@@ -4,7 +4,11 @@ and running ERROR counts, all from a stream of delivered log lines.
 Re-delivered lines (same ``log_file`` and ``byte_offset``) are dropped with
 streaming de-duplication; its state is keyed by the line and spread over the
 shuffle partitions (a RocksDB state store keeps large state off the heap).
-The windowed totals bound that state with the event-time watermark instead.
+By default the state is kept for every line ever seen, which is exact for any
+re-delivery delay.  Given a ``horizon`` (such as ``"7 days"``), state is kept
+only that long past the newest arrival time seen, which bounds it; re-deliveries
+arriving later than that would pass again.  The windowed totals bound their
+state with the event-time watermark instead.
 """
 
 from __future__ import annotations
@@ -26,23 +30,39 @@ STREAM_RECORD_COLUMNS = ("log_file", "byte_offset", "raw", "is_json", "timestamp
                          "component", "message", "row_count", "mount_point", "error", "exception")
 
 
-def parsed_records(lines: DataFrame, columns=STREAM_RECORD_COLUMNS) -> DataFrame:
+def once_per_line(rows: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop re-delivered lines; ``rows`` must still carry ``arrived_at``.
+
+    Without a ``horizon`` every key is remembered; with one, the state is bounded
+    by a watermark on ``arrived_at``.
+    """
+    if horizon is None:
+        return rows.dropDuplicates(list(LINE_KEY)).drop("arrived_at")
+    return (rows.withWatermark("arrived_at", horizon)
+            .dropDuplicatesWithinWatermark(list(LINE_KEY)).drop("arrived_at"))
+
+
+def parsed_records(lines: DataFrame, columns=STREAM_RECORD_COLUMNS,
+                   horizon: str | None = None) -> DataFrame:
     """Parsed records, one per distinct line (re-deliveries dropped)."""
-    return parse_lines(lines).select(*columns).dropDuplicates(list(LINE_KEY))
+    parsed = parse_lines(lines, keep=("arrived_at",)).select(*columns, "arrived_at")
+    return once_per_line(parsed, horizon)
 
 
-def alert_mentions(lines: DataFrame) -> DataFrame:
+def alert_mentions(lines: DataFrame, horizon: str | None = None) -> DataFrame:
     """Raw lines mentioning ERROR, CRITICAL or ALERT (case-sensitive), once per line."""
     hits = lines.where(F.col("value").contains("ERROR") | F.col("value").contains("CRITICAL")
                        | F.col("value").contains("ALERT"))
-    return hits.select(*LINE_KEY, F.col("value").alias("raw")).dropDuplicates(list(LINE_KEY))
+    return once_per_line(hits.select(*LINE_KEY, F.col("value").alias("raw"), "arrived_at"),
+                         horizon)
 
 
-def error_records(lines: DataFrame, level: str = "ERROR") -> DataFrame:
+def error_records(lines: DataFrame, level: str = "ERROR", horizon: str | None = None) -> DataFrame:
     """JSON records at ``level``, once per line."""
-    parsed = parse_lines(lines).where(F.col("is_json") & (F.col("level") == F.lit(level)))
-    return parsed.select(*LINE_KEY, "timestamp", "component", "message",
-                         "exception").dropDuplicates(list(LINE_KEY))
+    parsed = parse_lines(lines, keep=("arrived_at",)).where(
+        F.col("is_json") & (F.col("level") == F.lit(level)))
+    return once_per_line(parsed.select(*LINE_KEY, "timestamp", "component", "message",
+                                       "exception", "arrived_at"), horizon)
 
 
 def row_count_records(lines: DataFrame, lateness: str = "10 minutes") -> DataFrame:
