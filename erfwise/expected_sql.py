@@ -1,4 +1,4 @@
-"""Access to the DuckDB reference SQL kept beside the operators and plans.
+"""Access to the DuckDB SQL, kept beside the operators and plans, that states each job's result.
 
 Each ``.sql`` file states, for the raw tables registered as views under their
 own names, what one job returns.  Tests run it with DuckDB and compare it with
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(relative_path: str) -> str:
+def expected_sql(relative_path: str) -> str:
     """Text of ``erfwise/<relative_path>``, e.g. ``"operators/top_suburbs.sql"``."""
     package, _, filename = relative_path.rpartition("/")
     anchor = "erfwise" + ("." + package.replace("/", ".") if package else "")
