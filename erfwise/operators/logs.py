@@ -1,8 +1,10 @@
 """Log analytics over parsed job logs: levels, components, counts, windows,
 mount checks, incidents and alert lines.
 
-Each query filters parsed lines first and removes re-delivered copies second,
-so only matching lines are shuffled.
+Every query takes either delivered raw lines or the stored parsed log table.
+On raw lines it filters parsed lines first and removes re-delivered copies
+second, so only matching lines are shuffled; on the parsed table it is a
+pruned, filtered scan.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erfwise.sources.logs import LINE_KEY, distinct_lines, json_records, parse_lines
+from erfwise.sources.logs import LINE_KEY, distinct_lines, is_parsed, json_records, parse_lines
 
 MOUNT_PASSED = "Mount check passed"
 MOUNT_FAILED = "Mount check failed"
@@ -106,19 +108,21 @@ ALERT_PATTERN = r"(?s)^!! ALERT: (.*?) !! - (.*)$"
 
 def alert_lines(lines: DataFrame) -> DataFrame:
     """Plain-text alert lines split into kind and detail (case-sensitive)."""
-    hits = lines.where(F.col("value").startswith("!! ALERT: ")
-                       & F.col("value").rlike(ALERT_PATTERN))
-    return distinct_lines(hits.select(
-        *LINE_KEY,
-        F.regexp_extract("value", ALERT_PATTERN, 1).alias("kind"),
-        F.regexp_extract("value", ALERT_PATTERN, 2).alias("detail")))
+    text = "raw" if is_parsed(lines) else "value"
+    hits = lines.where(F.col(text).startswith("!! ALERT: ") & F.col(text).rlike(ALERT_PATTERN))
+    found = hits.select(*LINE_KEY,
+                        F.regexp_extract(text, ALERT_PATTERN, 1).alias("kind"),
+                        F.regexp_extract(text, ALERT_PATTERN, 2).alias("detail"))
+    return found if is_parsed(lines) else distinct_lines(found)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not one complete JSON object."""
-    parsed = parse_lines(lines).where(
+    parsed = lines if is_parsed(lines) else parse_lines(lines)
+    bad = parsed.where(
         ~F.col("is_json") & (F.regexp_replace("raw", r"^\s+|\s+$", "") != F.lit("")))
-    return distinct_lines(parsed.select(*LINE_KEY, "raw"))
+    found = bad.select(*LINE_KEY, "raw")
+    return found if is_parsed(lines) else distinct_lines(found)
 
 
 #: Incident categories and the lower-cased text fragments that signal them.

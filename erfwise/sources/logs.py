@@ -101,12 +101,24 @@ def log_records(lines: DataFrame) -> DataFrame:
     return parse_lines(unique).select(*RECORD_COLUMNS)
 
 
+def is_parsed(df: DataFrame) -> bool:
+    """Whether ``df`` is already the parsed log table (one row per distinct line)."""
+    return "is_json" in df.columns and "raw" in df.columns
+
+
 def json_records(lines: DataFrame, condition: Column | None = None,
                  columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
-    """Distinct JSON records, optionally filtered and projected before the shuffle."""
-    parsed = parse_lines(lines).where(F.col("is_json"))
+    """Distinct JSON records, optionally filtered and projected before the shuffle.
+
+    ``lines`` is either delivered raw lines, which are parsed and de-duplicated
+    here, or the stored parsed log table (see :func:`log_records`), which is
+    only filtered and projected: on that table the filters reach the Parquet
+    scan and no shuffle is needed.
+    """
+    parsed = lines if is_parsed(lines) else parse_lines(lines)
+    parsed = parsed.where(F.col("is_json"))
     if condition is not None:
         parsed = parsed.where(condition)
     if columns is not None:
         parsed = parsed.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY])
-    return distinct_lines(parsed)
+    return parsed if is_parsed(lines) else distinct_lines(parsed)

@@ -103,3 +103,33 @@ def test_runs_match_a_sequential_walk(spark):
     got = sorted((r.log_file, r.start_offset, r.started_at, r.ended_at, r.outcome)
                  for r in runs.job_runs(df).collect())
     assert got == _brute_force_runs(records)
+
+
+def test_queries_agree_on_raw_lines_and_the_parsed_table(spark, odd_tables, scratch):
+    from erfwise.operators import anomalies
+    from erfwise.sources.tables import read_table
+    from erfwise.testing import compare_rows
+
+    raw = read_table(spark, odd_tables, "log_lines")
+    log_records(raw).write.parquet(f"{scratch}/parsed")
+    parsed = spark.read.parquet(f"{scratch}/parsed")
+    queries = [logs.logs_at_level, logs.latest_critical, logs.errors_by_component,
+               logs.events_by_component, logs.component_logs, logs.row_count_events,
+               logs.rows_per_window, logs.mount_failures, logs.failures_on_day,
+               logs.exception_traces, logs.log_level_daily_counts, logs.alert_lines,
+               logs.malformed_lines, logs.incident_counts, logs.mount_availability,
+               runs.job_runs, anomalies.log_anomalies]
+    for query in queries:
+        a = [tuple(r) for r in query(raw).collect()]
+        b = [tuple(r) for r in query(parsed).collect()]
+        assert not compare_rows(a, b), query.__name__
+
+
+def test_parsed_table_queries_push_filters_into_the_scan(spark, odd_tables, scratch):
+    from erfwise.sources.tables import read_table
+
+    log_records(read_table(spark, odd_tables, "log_lines")).write.parquet(f"{scratch}/parsed")
+    df = logs.logs_at_level(spark.read.parquet(f"{scratch}/parsed"), "ERROR")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(level,ERROR)" in plan
+    assert "Exchange" not in plan
