@@ -16,54 +16,108 @@ from erfwise.functions.numeric import exact_percent, exact_sum, rounded_mean
 from erfwise.functions.pricing import LUXURY_THRESHOLD_ZAR
 
 
-def top_suburbs(clean: DataFrame, min_sales: int = 3, k: int = 10) -> DataFrame:
-    """The ``k`` (region, suburb) groups with the highest rounded mean price per m².
+def suburb_groups(clean: DataFrame) -> DataFrame:
+    """Per (region, suburb): exact price sum, sum of price per m² and sales count."""
+    return clean.groupBy("region", "suburb").agg(
+        exact_sum("price_zar").alias("_sum"),
+        F.sum("price_per_sqm").alias("_ppsqm_sum"),
+        F.count(F.lit(1)).alias("sales_volume"))
 
-    Only groups with at least ``min_sales`` sales take part.  The per-m² metric
-    is a mean of per-row ratios.  Ties go to region, then suburb, ascending with
-    nulls first; the sort and limit plan as a single top-k step.
-    """
-    grouped = (clean.groupBy("region", "suburb")
-               .agg(exact_sum("price_zar").alias("_sum"),
-                    F.avg("price_per_sqm").alias("_ppsqm"),
-                    F.count(F.lit(1)).alias("sales_volume"))
-               .where(F.col("sales_volume") >= min_sales))
-    return (grouped.select(
+
+def top_suburbs_from_groups(groups: DataFrame, min_sales: int = 3, k: int = 10) -> DataFrame:
+    """The top-k step of :func:`top_suburbs` over :func:`suburb_groups` rows."""
+    kept = groups.where(F.col("sales_volume") >= min_sales)
+    mean_ppsqm = F.col("_ppsqm_sum") / F.col("sales_volume")
+    return (kept.select(
                 "region", "suburb",
                 rounded_mean(F.col("_sum"), F.col("sales_volume")).alias("avg_price"),
-                F.round(F.col("_ppsqm"), 0).alias("avg_price_per_sqm"),
+                F.round(mean_ppsqm, 0).alias("avg_price_per_sqm"),
                 "sales_volume")
             .orderBy(F.desc_nulls_last("avg_price_per_sqm"), F.asc_nulls_first("region"),
                      F.asc_nulls_first("suburb"))
             .limit(k))
 
 
-def luxury_share(clean: DataFrame, threshold: int = LUXURY_THRESHOLD_ZAR) -> DataFrame:
-    """Per region: sales, sales above ``threshold`` and their exact percentage (1 place)."""
-    grouped = clean.groupBy("region").agg(
-        F.count(F.lit(1)).alias("total_sales"),
-        F.count_if(F.col("price_zar") > F.lit(threshold)).alias("luxury_sales"))
-    return (grouped.select(
+def top_suburbs(clean: DataFrame, min_sales: int = 3, k: int = 10) -> DataFrame:
+    """The ``k`` (region, suburb) groups with the highest rounded mean price per m².
+
+    Only groups with at least ``min_sales`` sales take part.  The per-m² metric
+    is a mean of per-row ratios.  Ties go to region, then suburb, ascending with
+    nulls first; the sort and limit plan as a single top-k step.
+    """
+    return top_suburbs_from_groups(suburb_groups(clean), min_sales, k)
+
+
+def region_groups(clean: DataFrame, threshold: int = LUXURY_THRESHOLD_ZAR) -> DataFrame:
+    """Per region: sales, luxury sales, exact price sum, lowest and highest price."""
+    return clean.groupBy("region").agg(*_region_measures(threshold))
+
+
+def _region_measures(threshold: int):
+    return (F.count(F.lit(1)).alias("total_sales"),
+            F.count_if(F.col("price_zar") > F.lit(threshold)).alias("luxury_sales"),
+            exact_sum("price_zar").alias("_sum"),
+            F.min("price_zar").alias("min_price"),
+            F.max("price_zar").alias("max_price"))
+
+
+def luxury_share_from_groups(groups: DataFrame) -> DataFrame:
+    """The finishing step of :func:`luxury_share` over :func:`region_groups` rows."""
+    return (groups.select(
                 "region", "total_sales", "luxury_sales",
                 exact_percent(F.col("luxury_sales"), F.col("total_sales"), 1, 26)
                 .alias("luxury_pct"))
             .orderBy(F.desc_nulls_last("luxury_pct"), F.asc_nulls_first("region")))
 
 
-def region_sales_summary(clean: DataFrame) -> DataFrame:
-    """Per region: count, rounded mean price, lowest and highest price; busiest first."""
-    grouped = clean.groupBy("region").agg(
-        F.count(F.lit(1)).alias("total_sales"),
-        exact_sum("price_zar").alias("_sum"),
-        F.min("price_zar").alias("min_price"),
-        F.max("price_zar").alias("max_price"))
-    return (grouped.select(
+def region_summary_from_groups(groups: DataFrame) -> DataFrame:
+    """The finishing step of :func:`region_sales_summary` over :func:`region_groups` rows."""
+    return (groups.select(
                 "region", "total_sales",
                 rounded_mean(F.col("_sum"), F.col("total_sales")).alias("avg_price"),
                 "min_price", "max_price")
             .orderBy(F.desc("total_sales"), F.asc_nulls_first("region")))
 
 
+def sales_rollup(clean: DataFrame, threshold: int = LUXURY_THRESHOLD_ZAR) -> DataFrame:
+    """Region and (region, suburb) measures in one scan and one shuffle.
+
+    A rollup over (region, suburb); ``level`` is 'suburb' or 'region' (the
+    grand-total level is dropped).  Null region or suburb values stay distinct
+    from the rollup's own nulls through the grouping level.  The result has one
+    row per group, small enough to store and reuse for several reports.
+    """
+    rolled = clean.rollup("region", "suburb").agg(
+        F.grouping_id().alias("_gid"),
+        *_region_measures(threshold),
+        F.sum("price_per_sqm").alias("_ppsqm_sum"))
+    return (rolled.where(F.col("_gid") < 3)
+            .select(F.when(F.col("_gid") == 0, F.lit("suburb")).otherwise(F.lit("region"))
+                    .alias("level"),
+                    "region", "suburb", "total_sales", "luxury_sales", "_sum", "min_price",
+                    "max_price", "_ppsqm_sum"))
+
+
+def reports_from_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
+    """Top suburbs, luxury share and region summary from a stored :func:`sales_rollup`."""
+    suburbs = rollup.where(F.col("level") == "suburb").select(
+        "region", "suburb", "_sum", "_ppsqm_sum", F.col("total_sales").alias("sales_volume"))
+    regions = rollup.where(F.col("level") == "region")
+    return {"top_suburbs": top_suburbs_from_groups(suburbs),
+            "luxury_share": luxury_share_from_groups(regions),
+            "region_sales_summary": region_summary_from_groups(regions)}
+
+
+def luxury_share(clean: DataFrame, threshold: int = LUXURY_THRESHOLD_ZAR) -> DataFrame:
+    """Per region: sales, sales above ``threshold`` and their exact percentage (1 place)."""
+    return luxury_share_from_groups(region_groups(clean, threshold))
+
+
+def region_sales_summary(clean: DataFrame) -> DataFrame:
+    """Per region: count, rounded mean price, lowest and highest price; busiest first."""
+    return region_summary_from_groups(region_groups(clean))
+
+
 def region_counts(clean: DataFrame) -> DataFrame:
     """Rows per region value, as a post-load check."""
     return clean.groupBy("region").agg(F.count(F.lit(1)).alias("count"))

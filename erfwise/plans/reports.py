@@ -1,7 +1,8 @@
 """The dashboard: load both cleaned tables, then compute and store every report.
 
-Reports read the cleaned tables once each from storage (column-pruned, with
-the filters pushed into the scan) and are written as small gold tables.
+The region and suburb reports come from one stored rollup of the cleaned
+sales (one scan, one shuffle); the compliance audit and the price distribution
+read their tables directly.  Every report is written as a gold table.
 """
 
 from __future__ import annotations
@@ -31,6 +32,14 @@ def dashboard_reports(leases_silver: DataFrame, sales_silver: DataFrame) -> dict
     }
 
 
+def _store(df: DataFrame, dest: str, name: str, log: JobLog) -> int:
+    seen = Observation(name)
+    replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), dest)
+    n = int(seen.get["rows"])
+    log.info(f"Report {name}: {n} rows", row_count=n, destination=dest)
+    return n
+
+
 def run_report_suite(spark: SparkSession, leases_source: str, sales_source: str,
                      work: str, log: JobLog | None = None) -> DataFrame:
     """Load the cleaned tables under ``work``, write every report there, and return
@@ -40,14 +49,18 @@ def run_report_suite(spark: SparkSession, leases_source: str, sales_source: str,
     leases_dest, sales_dest = f"{work}/silver/compliance_report", f"{work}/silver/market_analytics"
     load_leases(spark, leases_source, leases_dest, grain="document", log=log)
     load_sales(spark, sales_source, sales_dest, log=log)
+    leases_silver, sales_silver = spark.read.parquet(leases_dest), spark.read.parquet(sales_dest)
+    # The three sales aggregates share one scan: their rollup is stored once and
+    # the reports are read from it.
+    rollup_dest = f"{work}/gold/sales_rollup"
+    _store(reports.sales_rollup(sales_silver), rollup_dest, "sales_rollup", log)
+    built = reports.reports_from_rollup(spark.read.parquet(rollup_dest))
+    built["compliance_audit"] = reports.compliance_audit(leases_silver)
+    built["price_distribution"] = reports.price_distribution(sales_silver)
     rows = []
-    for name, df in dashboard_reports(spark.read.parquet(leases_dest),
-                                      spark.read.parquet(sales_dest)).items():
-        seen = Observation(name)
+    for name in ("compliance_audit", "top_suburbs", "luxury_share", "price_distribution",
+                 "region_sales_summary"):
         dest = f"{work}/gold/{name}"
-        replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), dest)
-        n = int(seen.get["rows"])
-        log.info(f"Report {name}: {n} rows", row_count=n, destination=dest)
-        rows.append((name, n, dest))
+        rows.append((name, _store(built[name], dest, name, log), dest))
     log.info("ETL Job Completed Successfully")
     return spark.createDataFrame(rows, SUITE_SCHEMA)

@@ -172,3 +172,15 @@ def test_price_outliers_flag_only_implausible_sales(spark):
     df = spark.createDataFrame([r + ("f.csv", LANDED) for r in rows], SALES_DDL)
     got = {r.sale_id: r.reason for r in price_outliers(sales.clean_sales(df)).collect()}
     assert got == {"big": "HIGH", "tiny": "LOW", "free": "NON_POSITIVE_PRICE"}
+
+
+def test_reports_from_rollup_equal_direct_reports(spark, odd_tables):
+    from erfwise.sources.tables import read_table
+
+    clean = sales.clean_sales(read_table(spark, odd_tables, "property_sales"))
+    from_rollup = reports.reports_from_rollup(reports.sales_rollup(clean))
+    direct = {"top_suburbs": reports.top_suburbs(clean),
+              "luxury_share": reports.luxury_share(clean),
+              "region_sales_summary": reports.region_sales_summary(clean)}
+    for name, df in direct.items():
+        assert [tuple(r) for r in from_rollup[name].collect()] == [tuple(r) for r in df.collect()]
