@@ -92,17 +92,20 @@ def test_runs_match_a_sequential_walk(spark):
     for f in range(4):
         log_file = f"logs/A/n{f}/2024-08-01.log"
         offset = 0
-        for i in range(40):
-            ts = dt.datetime(2024, 8, 1, 10) + dt.timedelta(seconds=rng.randint(0, 600))
+        for i in range(60):
+            ts = dt.datetime(2024, 8, 1, 10) + dt.timedelta(seconds=rng.randint(0, 7200))
             msg = rng.choice(messages)
             value = _rec(ts.isoformat(), msg)
             rows.append((len(rows), log_file, offset, ARRIVED, value))
             records.append((log_file, offset, ts, msg))
             offset += len(value) + 1
     df = spark.createDataFrame(rows, LINES_DDL)
-    got = sorted((r.log_file, r.start_offset, r.started_at, r.ended_at, r.outcome)
-                 for r in runs.job_runs(df).collect())
-    assert got == _brute_force_runs(records)
+    want = _brute_force_runs(records)
+    # Any bucket width gives the same runs: one second, ten minutes, one day.
+    for width in (1, 600, 86_400):
+        got = sorted((r.log_file, r.start_offset, r.started_at, r.ended_at, r.outcome)
+                     for r in runs.job_runs(df, bucket_seconds=width).collect())
+        assert got == want, width
 
 
 def test_queries_agree_on_raw_lines_and_the_parsed_table(spark, odd_tables, scratch):
