@@ -52,11 +52,11 @@ def duplicate_landed_files(lines: DataFrame) -> DataFrame:
     """Groups of landed CSV files with identical lines: the first arrival and every copy.
 
     File identity is the content key of :func:`erfwise.operators.landing.file_shapes`
-    (line count and two exact hash sums), built with partial aggregation.
+    (line count and two exact hash sums), built with partial aggregation in the
+    same pass that finds each file's arrival time.
     """
-    shapes = file_shapes(lines).select("file_path", "content_key")
-    arrivals = lines.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
-    files = shapes.join(arrivals, "file_path")
+    files = file_shapes(lines).select("file_path", "content_key",
+                                      F.col("first_arrival").alias("arrived_at"))
     grouped = files.groupBy("content_key").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("arrived_at", "file_path")).alias("_first"),
