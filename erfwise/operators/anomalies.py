@@ -67,7 +67,17 @@ def failure_bursts(records: DataFrame, width: str = "1 hour", threshold: float =
 
 
 def log_anomalies(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Both detectors over the same records, stacked."""
-    records = detector_records(lines)
+    """Both detectors over the same records, stacked.
+
+    The distinct records are written once to the shared work folder; each
+    detector and its baseline then read that small table instead of parsing
+    the logs again.
+    """
+    from erfwise.session import run_folder
+
+    spark = lines.sparkSession
+    stored = run_folder(spark, "anomaly-records")
+    detector_records(lines).write.parquet(stored)
+    records = spark.read.parquet(stored)
     return row_count_anomalies(records, threshold).unionByName(
         failure_bursts(records, threshold=threshold))

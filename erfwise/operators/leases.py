@@ -73,10 +73,13 @@ def catalog_contracts(leases: DataFrame) -> DataFrame:
         compliance_status(F.col("line"), TWO_TERMS).alias("compliance_status"))
 
 
-def header_fields(leases: DataFrame) -> DataFrame:
-    """Date, landlord, tenant and property from each lease's labelled header lines."""
+def header_fields(leases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Date, landlord, tenant and property from each lease's labelled header lines.
+
+    Columns named in ``keep`` are carried through.
+    """
     lines = split_lines(F.col("document_body"))
-    with_lines = leases.select("source_file", lines.alias("_lines"))
+    with_lines = leases.select("source_file", *keep, lines.alias("_lines"))
     date_text = labelled_field(F.col("_lines"), "date")
     return with_lines.select(
         "source_file",
@@ -84,7 +87,7 @@ def header_fields(leases: DataFrame) -> DataFrame:
         iso_date(date_text).alias("lease_date"),
         labelled_field(F.col("_lines"), "landlord").alias("landlord"),
         labelled_field(F.col("_lines"), "tenant").alias("tenant"),
-        labelled_field(F.col("_lines"), "property").alias("property"))
+        labelled_field(F.col("_lines"), "property").alias("property"), *keep)
 
 
 def duplicate_bodies(leases: DataFrame) -> DataFrame:
@@ -147,11 +150,11 @@ def landing_lag_by_month(leases: DataFrame, late_days: int = LATE_LEASE_DAYS) ->
     days from that date to landing (mean to 2 places, maximum, and late count).
 
     The header date comes from the labelled ``Date:`` line; parsing is a
-    projection and the monthly figures one aggregate.
+    projection over one scan and the monthly figures one aggregate.
     """
     from erfwise.functions.numeric import exact_sum, rounded_mean
 
-    dated = header_fields(leases).join(leases.select("source_file", "landed_at"), "source_file")
+    dated = header_fields(leases, keep=("landed_at",))
     lag = F.datediff(F.to_date("landed_at"), F.col("lease_date"))
     grouped = dated.groupBy(F.trunc(F.to_date("landed_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("leases"),

@@ -26,12 +26,25 @@ def price_outliers(clean: DataFrame, factor: float = OUTLIER_FACTOR,
     pre-aggregated in every task); the small baseline tables are joined back
     with null-safe keys.  Non-positive prices are flagged on their own.
     """
+    from erfwise.session import run_folder
+
     priced = clean.where(F.col("price_zar") > 0)
-    suburb = priced.groupBy(F.col("region").alias("_r"), F.col("suburb").alias("_s")).agg(
-        F.percentile_approx("price_per_sqm", 0.5, 10_000).alias("_suburb_median"),
-        F.count(F.lit(1)).alias("_suburb_n"))
-    region = priced.groupBy(F.col("region").alias("_rr")).agg(
-        F.percentile_approx("price_per_sqm", 0.5, 10_000).alias("_region_median"))
+    # Suburb and region medians come from one rollup (one scan, one shuffle), stored
+    # once because both joins read it.
+    spark = clean.sparkSession
+    stored = run_folder(spark, "price-baselines")
+    (priced.rollup("region", "suburb")
+     .agg(F.grouping_id().alias("_gid"),
+          F.percentile_approx("price_per_sqm", 0.5, 10_000).alias("_median"),
+          F.count(F.lit(1)).alias("_n"))
+     .where(F.col("_gid") < 3)
+     .write.parquet(stored))
+    baselines = spark.read.parquet(stored)
+    suburb = baselines.where(F.col("_gid") == 0).select(
+        F.col("region").alias("_r"), F.col("suburb").alias("_s"),
+        F.col("_median").alias("_suburb_median"), F.col("_n").alias("_suburb_n"))
+    region = baselines.where(F.col("_gid") == 1).select(
+        F.col("region").alias("_rr"), F.col("_median").alias("_region_median"))
     joined = (clean
               .join(suburb, F.col("region").eqNullSafe(F.col("_r"))
                     & F.col("suburb").eqNullSafe(F.col("_s")), "left")

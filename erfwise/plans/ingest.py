@@ -54,12 +54,13 @@ def guarded_ingest(spark: SparkSession, lake_files: DataFrame, lines: DataFrame,
         return spark.createDataFrame([(SKIPPED_NO_DATA, files_listed, 0, 0, 0)], STATUS_SCHEMA)
 
     files = listed.where(F.col("length") > 0).select(F.col("path").alias("file_path"))
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_path", _market_header(header_names(F.col("line"))).alias("is_market"))
-    data_counts = lines.where(F.col("line_no") > 1).groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("data_rows"))
-    per_file = (files.join(headers, "file_path", "left").join(data_counts, "file_path", "left")
-                .select("file_path", F.coalesce("is_market", F.lit(False)).alias("is_market"),
+    line_summary = lines.groupBy("file_path").agg(
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"),
+        F.count_if(F.col("line_no") > 1).alias("data_rows"))
+    per_file = (files.join(line_summary, "file_path", "left")
+                .select("file_path",
+                        F.coalesce(_market_header(header_names(F.col("_header"))), F.lit(False))
+                        .alias("is_market"),
                         F.coalesce("data_rows", F.lit(0)).alias("data_rows")))
     summary = per_file.agg(
         F.count_if("is_market").alias("loaded"),
