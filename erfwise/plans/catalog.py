@@ -8,7 +8,6 @@ in storage are then made visible to the catalog.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from erfwise.operators.leases import catalog_contracts
 from erfwise.operators.reports import status_counts

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from erfwise.sources.logs import LINE_KEY, RECORD_COLUMNS, parse_lines
+from erfwise.sources.logs import LINE_KEY, parse_lines
 
 #: Schema of delivered log lines.
 LOG_LINE_SCHEMA = T.StructType([
@@ -100,6 +100,6 @@ def component_totals(partials: DataFrame) -> DataFrame:
     return partials.groupBy("component").agg(F.sum("error_count").alias("error_count"))
 
 
-__all__ = ["LOG_LINE_SCHEMA", "RECORD_COLUMNS", "parsed_records", "alert_mentions",
+__all__ = ["LOG_LINE_SCHEMA", "once_per_line", "parsed_records", "alert_mentions",
            "error_records", "row_count_records", "window_partials", "window_totals",
            "component_partials", "component_totals"]

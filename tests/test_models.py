@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from erfwise import jobs
 from erfwise.operators import anomalies
