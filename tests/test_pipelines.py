@@ -202,3 +202,19 @@ def test_command_line_exit_status(scratch):
                          "--out", f"{scratch}/out"], capture_output=True, text=True, timeout=300)
     assert ok.returncode == 1
     assert "!! ALERT: ETL FAILURE !! - " in ok.stdout
+
+
+def test_etl_job_logs_start_each_step_and_end(spark, small_tables, scratch):
+    from erfwise.sources.tables import table_path
+
+    log = io.StringIO()
+    result = etl.run_etl_job(spark, table_path(small_tables, "lease_documents"),
+                             table_path(small_tables, "property_sales"), f"{scratch}/leases",
+                             f"{scratch}/sales", log=JobLog("BatchETL", log))
+    steps = [(r.step, r.status) for r in result.collect()]
+    assert steps == [("leases", "WRITTEN"), ("sales", "WRITTEN")]
+    records = [json.loads(line) for line in log.getvalue().splitlines()]
+    messages = [r["message"] for r in records]
+    assert messages[0] == "ETL Job Starting" and messages[-1] == "ETL Job Completed Successfully"
+    assert len(messages) == 4 and all(r["component"] == "BatchETL" for r in records)
+    assert records[1]["row_count"] == result.collect()[0].rows_out
