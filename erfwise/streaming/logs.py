@@ -85,9 +85,14 @@ def window_partials(batch: DataFrame, width: str = "5 minutes") -> DataFrame:
         F.sum("row_count").alias("total_rows"))
 
 
-def window_totals(partials: DataFrame) -> DataFrame:
-    """Current totals per window from the stored per-batch partial sums."""
-    return partials.groupBy("window_start").agg(F.sum("total_rows").alias("total_rows"))
+def window_totals(partials: DataFrame, base: DataFrame | None = None,
+                  base_through: int | None = None) -> DataFrame:
+    """Current totals per window from the stored per-batch partial sums.
+
+    With a ``base`` written by :func:`roll_up` through batch ``base_through``,
+    only later batches are read (the ``batch_id`` filter prunes the rest).
+    """
+    return _totals(partials, base, base_through, "window_start", "total_rows")
 
 
 def component_partials(batch: DataFrame) -> DataFrame:
@@ -95,11 +100,32 @@ def component_partials(batch: DataFrame) -> DataFrame:
     return batch.groupBy("component").agg(F.count(F.lit(1)).alias("error_count"))
 
 
-def component_totals(partials: DataFrame) -> DataFrame:
+def component_totals(partials: DataFrame, base: DataFrame | None = None,
+                     base_through: int | None = None) -> DataFrame:
     """Running ERROR counts per component from the stored per-batch partial counts."""
-    return partials.groupBy("component").agg(F.sum("error_count").alias("error_count"))
+    return _totals(partials, base, base_through, "component", "error_count")
+
+
+def _totals(partials, base, base_through, key, value):
+    recent = partials if base_through is None else partials.where(F.col("batch_id") > base_through)
+    rows = recent.select(key, value)
+    if base is not None:
+        rows = rows.unionByName(base.select(key, value))
+    return rows.groupBy(key).agg(F.sum(value).alias(value))
+
+
+def roll_up(partials: DataFrame, through_batch: int, key: str, value: str,
+            base: DataFrame | None = None, base_through: int | None = None) -> DataFrame:
+    """Totals of all partials up to ``through_batch`` (plus an earlier base), to be
+    written as the new base so that readers skip the batches it covers.
+
+    Nothing is deleted: covered batch folders stay and are pruned by the
+    ``batch_id`` filter of the readers.
+    """
+    upto = partials.where(F.col("batch_id") <= through_batch)
+    return _totals(upto, base, base_through, key, value)
 
 
 __all__ = ["LOG_LINE_SCHEMA", "once_per_line", "parsed_records", "alert_mentions",
            "error_records", "row_count_records", "window_partials", "window_totals",
-           "component_partials", "component_totals"]
+           "component_partials", "component_totals", "roll_up"]
