@@ -8,10 +8,14 @@ tests on one machine.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders named by :func:`run_folder` in this process.
+_made: list[str] = []
 
 #: Settings every erfwise session wants: UTC event time, adaptive execution
 #: (runtime coalescing, skew-join splitting, size-checked broadcast) and Arrow.
@@ -56,20 +60,47 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def workspace(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints written by jobs.
 
-    Uses the session's checkpoint folder (``spark.checkpoint.dir``); only when
-    none is configured is a temporary folder created and registered, which is
-    what local tests need.
+    Uses the session's checkpoint folder (``spark.checkpoint.dir``).  A local
+    session without one gets a temporary folder; on a cluster that would leave
+    rows on the disk of whichever machine wrote them, so there the missing
+    setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    base = configured or tempfile.mkdtemp(prefix="erfwise-")
-    sc.setCheckpointDir(base)
+    if not configured and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that every executor reaches; "
+                         f"it is not set and the master is {sc.master}")
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="erfwise-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under :func:`workspace` for one job run."""
-    return f"{workspace(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{workspace(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def remove_run_folders(spark: SparkSession) -> None:
+    """Delete every folder that :func:`run_folder` named in this process.
+
+    Call it once the results that read those folders have been saved.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while _made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and read it back.
+
+    Cuts the lineage with a table every executor reaches, so later steps
+    survive the loss of an executor without computing ``df`` again.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
