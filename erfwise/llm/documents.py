@@ -47,6 +47,17 @@ def _power_table(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def running_sums(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Prefix sums of a polynomial over bytes, and what shifts a difference to position 0.
+
+    ``(sums[end] - sums[start]) * shifts[start]`` depends on the bytes between alone.
+    """
+    power, inverse = _power_table(len(part) + 1)
+    sums = np.zeros(len(part) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[part] * power[:len(part)], out=sums[1:])
+    return sums, inverse
+
+
 def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes and byte offsets of the words of ``data``, which spaces separate.
 
@@ -63,9 +74,7 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         inside[1:-1] = part != 32
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         first, last = edges[::2], edges[1::2]
-        power, inverse = _power_table(len(part))
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[part] * power[:len(part)], out=sums[1:])
+        sums, inverse = running_sums(part)
         hashes.append(mixed((sums[last] - sums[first]) * inverse[first]))
         starts.append(first + at)
         at = end
