@@ -25,6 +25,8 @@ LENGTHS = (4, 6)
 SAMPLE_PER_CLASS = 4000
 #: n-grams whose log-count ratio is smaller carry no weight.
 LEAST_RATIO = 1.0
+#: So do n-grams that fewer of the labelled texts hold.
+LEAST_TEXTS = 10
 #: Bytes of a text hashed at once, to bound memory on very long texts.
 CHUNK = 1 << 20
 
@@ -64,7 +66,7 @@ class ToxicityModel:
 
 
 def fit(samples: list[np.ndarray], toxic: np.ndarray, steps: int = 150,
-        ridge: float = 0.01) -> ToxicityModel:
+        ridge: float = 30.0) -> ToxicityModel:
     """Fit ratios and regression to feature sets and their 0/1 labels.
 
     With one class only, every text gets that class's score; with no samples, 0.
@@ -77,7 +79,7 @@ def fit(samples: list[np.ndarray], toxic: np.ndarray, steps: int = 150,
     counts = [np.bincount(column[toxic[row] == label], minlength=FEATURES) for label in (0, 1)]
     share = [(counts[label] + 1) / ((toxic == label).sum() + 2) for label in (0, 1)]
     ratio = np.log(share[1] / share[0])
-    ratio[np.abs(ratio) < LEAST_RATIO] = 0
+    ratio[(np.abs(ratio) < LEAST_RATIO) | (counts[0] + counts[1] < LEAST_TEXTS)] = 0
     told = ratio[column] != 0
     column, row = column[told], row[told]
     value = ratio[column]
