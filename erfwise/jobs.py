@@ -113,12 +113,12 @@ def sales_null_profile(spark, folder):
 
 
 def table_row_counts(spark, folder):
-    counts = [_t(spark, folder, name).select(F.lit(name).alias("table_name"))
-              for name in INPUT_TABLES]
+    counts = [_t(spark, folder, name).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name in INPUT_TABLES]
     stacked = counts[0]
     for df in counts[1:]:
         stacked = stacked.unionByName(df)
-    return stacked.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return stacked
 
 
 def sales_snapshot_append(spark, folder):
@@ -350,7 +350,7 @@ def landing_csv_cells(spark, folder):
 
 
 def landing_csv_inferred(spark, folder):
-    return landing.infer_market_types(_t(spark, folder, "landing_csv_lines"))
+    return landing.infer_types(_t(spark, folder, "landing_csv_lines"))
 
 
 def landing_schema_violations(spark, folder):

@@ -113,24 +113,19 @@ def reconcile_files(lake_files: DataFrame, leases: DataFrame,
 
     A full outer join on the path flags files listed but not read, read but not
     listed, unreadable or empty (all 'ERROR_EMPTY'); readable files get their
-    document-grain status.
+    document-grain status.  Texts are classified before the join, so it moves only
+    paths and statuses.
     """
-    listed = (lake_files
-              .where(F.col("path").startswith(prefix) & ~F.col("path").endswith("/"))
-              .select(F.col("path"), "length", F.lit(True).alias("_listed")))
-    read = leases.select(F.col("source_file").alias("path"), "document_body",
-                         F.lit(True).alias("_read"))
-    joined = listed.join(read, "path", "full_outer")
     body = F.col("document_body")
-    empty = (F.col("_read").isNull() | body.isNull() | (body == F.lit(""))
-             | (F.col("length") == 0))
-    status = F.when(empty, F.lit(ERROR_EMPTY)).otherwise(compliance_status(body))
-    return joined.select(
-        "path",
-        F.coalesce(F.col("_listed"), F.lit(False)).alias("listed"),
-        F.coalesce(F.col("_read"), F.lit(False)).alias("read"),
-        "length",
-        status.alias("status"))
+    own = F.when(body.isNotNull() & (body != F.lit("")), compliance_status(body))
+    read = leases.select(F.col("source_file").alias("path"), own.alias("_status"), F.lit(True).alias("_read"))
+    listed = lake_files.select("path", "length", F.lit(True).alias("_listed"))
+    wanted = F.col("path").startswith(prefix) & ~F.col("path").endswith("/")
+    status = F.when(F.col("_status").isNull() | (F.coalesce("length", F.lit(1)) == 0), F.lit(ERROR_EMPTY))
+    return (listed.join(read, "path", "full_outer").where(F.col("_read").isNotNull() | wanted)
+            .select("path", F.coalesce("_listed", F.lit(False)).alias("listed"),
+                    F.coalesce("_read", F.lit(False)).alias("read"), "length",
+                    status.otherwise(F.col("_status")).alias("status")))
 
 
 def compliance_by_month(leases: DataFrame) -> DataFrame:

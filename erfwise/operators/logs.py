@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,9 +141,8 @@ def incident_counts(lines: DataFrame) -> DataFrame:
     """Records per incident category, always one row per category.
 
     A record counts in every category it meets; all four counts come from a
-    single aggregate over the records.
+    single aggregate over the records that meet any.
     """
-    records = json_records(lines, columns=["message", "error", "exception", "issue"])
     text = F.lower(F.concat_ws(" ", F.coalesce("message", F.lit("")),
                                F.coalesce("error", F.lit("")),
                                F.coalesce("exception", F.lit(""))))
@@ -159,6 +161,8 @@ def incident_counts(lines: DataFrame) -> DataFrame:
         "FILE_SYSTEM": any_of(INCIDENT_PATTERNS["FILE_SYSTEM"]),
         "JOB_FAILURE": F.col("message") == F.lit(JOB_FAILED),
     }
+    any_category = reduce(or_, (F.coalesce(cond, F.lit(False)) for cond in conditions.values()))
+    records = json_records(lines, any_category, columns=["message", "error", "exception", "issue"])
     totals = records.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
                            for name, cond in conditions.items()])
     stacked = F.explode(F.array(*[

@@ -85,11 +85,13 @@ def merge_current_state(current: DataFrame | None, updates: DataFrame,
 def duplicate_keys(raw: DataFrame, key: str = "sale_id") -> DataFrame:
     """Keys on more than one row: ``copies`` rows, ``versions`` distinct rows.
 
-    Distinct rows are counted with nulls equal to each other.  Two exact
-    aggregates: rows are first collapsed per distinct row (each task merges its
-    own repeats before the shuffle), then counted per key.
+    Distinct rows are counted with nulls equal to each other.  Repeated keys are
+    found first, so only their rows are shuffled whole.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    again = (raw.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+             .where("_rows > 1").select("_key"))
+    repeated = raw.join(again, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    versions = repeated.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy(key)
             .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("copies") > 1))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erfwise.functions.paths import is_folder, top_prefix
-from erfwise.operators.joins import small_side
 
 #: Default storage quota: 5 GiB.
 DEFAULT_QUOTA_BYTES = 5 * 1024 ** 3
@@ -36,9 +35,10 @@ def input_gate(lake_files: DataFrame, prefix: str = "landing/sync_raw/",
         F.count_if(under).alias("_listed"),
         F.count_if(under & ~is_folder(F.col("path")) & (F.col("length") > 0)).alias("file_count"))
     missing = F.raise_error(F.lit(f"Input location is missing: {prefix}"))
-    return counted.select(
-        F.when(F.col("_listed") == 0, missing.cast("bigint")).otherwise(F.col("file_count"))
-        .alias("file_count"),
+    # a filter, unlike a column, is evaluated whatever is selected from the result
+    there = counted.where(F.when(F.col("_listed") == 0, missing.cast("boolean")).otherwise(F.lit(True)))
+    return there.select(
+        "file_count",
         (F.col("file_count") >= min_files).alias("passed"))
 
 
@@ -56,8 +56,12 @@ def arrival_freshness(lake_files: DataFrame, as_of: dt.datetime | str = "2025-02
 def storage_usage(lake_files: DataFrame, quota: int = DEFAULT_QUOTA_BYTES) -> DataFrame:
     """Files and bytes per prefix plus a total row (prefix null), against ``quota``."""
     files = file_manifest(lake_files)
-    rolled = files.rollup("prefix").agg(F.count(F.lit(1)).alias("file_count"),
-                                        F.sum("length").alias("bytes"))
+    measures = (F.count(F.lit(1)).alias("file_count"),
+                F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
+    by_prefix = files.groupBy("prefix").agg(*measures)
+    # the total has a row even if nothing is listed
+    total = files.agg(*measures).select(F.lit(None).cast("string").alias("prefix"), "file_count", "bytes")
+    rolled = by_prefix.unionByName(total)
     return rolled.select("prefix", "file_count", "bytes",
                          (F.col("bytes") > F.lit(quota)).alias("over_quota"))
 
@@ -68,8 +72,7 @@ def retention_report(lake_files: DataFrame, rules: DataFrame,
 
     Rules are matched on ``substring(path, 1, len(prefix)) = prefix``: one
     equi-join per distinct prefix length (a handful), longest first, so no
-    rule/file pairs are enumerated; the rules are broadcast once their row
-    count is checked.  Younger files get 'KEEP'; files no rule covers get
+    rule/file pairs are enumerated.  Younger files get 'KEEP'; files no rule covers get
     'NONE'.  Nothing is deleted.
     """
     lengths = sorted({r[0] for r in rules.select(F.length("prefix")).distinct().collect()},
@@ -80,7 +83,7 @@ def retention_report(lake_files: DataFrame, rules: DataFrame,
         side = rules.where(F.length("prefix") == n).select(
             F.col("prefix").alias(f"_p{i}"), F.col("rule_id").alias(f"_r{i}"),
             F.col("action").alias(f"_a{i}"), F.col("after_days").alias(f"_d{i}"))
-        matched = matched.join(small_side(side),
+        matched = matched.join(side,
                                F.substring(F.col("path"), 1, n) == F.col(f"_p{i}"), "left")
     pick = lambda stem: F.coalesce(*[F.col(f"{stem}{i}") for i in range(len(lengths))]) \
         if lengths else F.lit(None)

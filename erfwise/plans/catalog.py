@@ -21,8 +21,9 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     """Name the table stored at ``path`` unless ``name`` is already taken."""
     quoted = ".".join(f"`{part}`" for part in name.split("."))
     location = path.replace("'", "\\'")
+    taken = spark.catalog.tableExists(name)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING {fmt} LOCATION '{location}'")
-    if partitioned:
+    if partitioned and not taken:
         spark.catalog.recoverPartitions(name)
 
 

@@ -1,47 +1,10 @@
-"""The dashboard as Spark SQL text over named views of the cleaned tables.
-
-Analysts who prefer SQL register the cleaned tables as temporary views
-(``market_sales`` and ``lease_compliance``) and run these statements with
-``spark.sql``; Catalyst plans them exactly like the DataFrame reports.
-"""
+"""The cleaned tables and the reports on them as views for analysts who prefer SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Spark SQL for the dashboard reports, over the views registered by :func:`register_views`.
-DASHBOARD_SQL = {
-    "compliance_audit": """
-        SELECT compliance_status, contract_count,
-               CAST(contract_count * 100.0 / SUM(contract_count) OVER () AS DECIMAL(5, 2))
-                 AS percentage
-        FROM (SELECT compliance_status, COUNT(*) AS contract_count
-              FROM lease_compliance GROUP BY compliance_status)""",
-    "top_suburbs": """
-        SELECT region, suburb, ROUND(AVG(price_zar), 0) AS avg_price,
-               ROUND(AVG(price_per_sqm), 0) AS avg_price_per_sqm, COUNT(*) AS sales_volume
-        FROM market_sales
-        GROUP BY region, suburb
-        HAVING COUNT(*) >= 3
-        ORDER BY avg_price_per_sqm DESC, region ASC NULLS FIRST, suburb ASC NULLS FIRST
-        LIMIT 10""",
-    "luxury_share": """
-        SELECT region, COUNT(*) AS total_sales, COUNT_IF(is_luxury) AS luxury_sales,
-               ROUND(COUNT_IF(is_luxury) * 100.0 / COUNT(*), 1) AS luxury_pct
-        FROM market_sales
-        GROUP BY region
-        ORDER BY luxury_pct DESC, region ASC NULLS FIRST""",
-    "price_distribution": """
-        SELECT region, price_zar, is_luxury
-        FROM market_sales
-        ORDER BY region ASC NULLS FIRST, price_zar ASC""",
-    "region_sales_summary": """
-        SELECT region, COUNT(*) AS total_sales, ROUND(AVG(price_zar), 0) AS avg_price,
-               MIN(price_zar) AS min_price, MAX(price_zar) AS max_price
-        FROM market_sales
-        GROUP BY region
-        ORDER BY total_sales DESC, region ASC NULLS FIRST""",
-}
+from erfwise.operators import reports
 
 
 def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
@@ -51,11 +14,12 @@ def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
 
 
 def register_cleaned_tables(spark: SparkSession, leases_path: str, sales_path: str) -> None:
-    """Register the stored cleaned tables as ``lease_compliance`` and ``market_sales``."""
-    register_views(spark, {"lease_compliance": spark.read.parquet(leases_path),
-                           "market_sales": spark.read.parquet(sales_path)})
-
-
-def run_report_sql(spark: SparkSession, name: str) -> DataFrame:
-    """One dashboard report from its SQL text."""
-    return spark.sql(DASHBOARD_SQL[name])
+    """Register the stored tables as ``clean_leases`` and ``clean_sales``, and each report
+    on them under the report's name."""
+    leases, sales = spark.read.parquet(leases_path), spark.read.parquet(sales_path)
+    register_views(spark, {
+        "clean_leases": leases, "clean_sales": sales,
+        "compliance_audit": reports.compliance_audit(leases),
+        "top_suburbs": reports.top_suburbs(sales), "luxury_share": reports.luxury_share(sales),
+        "price_distribution": reports.price_distribution(sales),
+        "region_sales_summary": reports.region_sales_summary(sales)})

@@ -50,9 +50,15 @@ def _braced(raw: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
-def is_json_object(raw: Column) -> Column:
-    """True when the whole text (outer white space aside) is one JSON object."""
-    return F.coalesce(_braced(raw) & F.json_object_keys(raw).isNotNull(), F.lit(False))
+def _is_object(raw: Column, flagged: Column) -> Column:
+    """True when the whole text (outer white space aside) is one JSON object.
+
+    Lines the record parser flagged may hold fields of another type; they are read
+    again as an object of any fields.
+    """
+    any_fields = F.from_json(raw, "map<string,string>", {"allowSingleQuotes": "false"})
+    single = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
+    return F.coalesce(_braced(raw) & single & (~flagged | any_fields.isNotNull()), F.lit(False))
 
 
 def iso_utc_timestamp(text: Column) -> Column:
@@ -72,11 +78,9 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     parsed = lines.select("log_file", "byte_offset", *keep, F.col("value").alias("raw"),
                           F.from_json(F.col("value"), _JSON_SCHEMA,
-                                      {"columnNameOfCorruptRecord": _CORRUPT}).alias("_p"))
-    valid = F.coalesce(
-        _braced(F.col("raw")) & (F.col(f"_p.{_CORRUPT}").isNull()
-                                 | F.json_object_keys(F.col("raw")).isNotNull()),
-        F.lit(False))
+                                      {"columnNameOfCorruptRecord": _CORRUPT,
+                                       "allowSingleQuotes": "false"}).alias("_p"))
+    valid = _is_object(F.col("raw"), F.col(f"_p.{_CORRUPT}").isNotNull())
     flagged = parsed.select("log_file", "byte_offset", *keep, "raw", valid.alias("is_json"), "_p")
     kept = flagged.select("log_file", "byte_offset", *keep, "raw", "is_json",
                           F.when(F.col("is_json"), F.col("_p")).alias("_r"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Regions, property types and the rand-per-m² range of the generated sales.
-REGIONS = ("Sandton", "Rosebank", "Midrand", "Fourways", "Soweto")
+REGIONS = ("Eastmoor", "Norwick", "Stonefield", "Harlow Bay", "Westmere")
 PROPERTY_TYPES = ("Apartment", "House", "Cluster", "Townhouse")
 RATE_RANGE = (8_000, 25_000)
 AREA_RANGE = (45, 500)

@@ -68,14 +68,14 @@ def error_records(lines: DataFrame, level: str = "ERROR", horizon: str | None =
 def row_count_records(lines: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Records with a row count and a timestamp, behind an event-time watermark.
 
-    De-duplication includes the event time, so its state is dropped once the
+    A record exactly ``lateness`` old still counts.  De-duplication includes the event time, so its state is dropped once the
     watermark passes; a re-delivery that late is itself behind the watermark
     and dropped as late.
     """
     parsed = parse_lines(lines).where(F.col("is_json") & F.col("row_count").isNotNull()
                                       & F.col("timestamp").isNotNull())
     return (parsed.select(*LINE_KEY, "timestamp", "row_count")
-            .withWatermark("timestamp", lateness)
+            .withWatermark("timestamp", f"{lateness} 1 millisecond")
             .dropDuplicates([*LINE_KEY, "timestamp"]))
 
 

@@ -175,12 +175,12 @@ def test_sql_reports_over_views_agree_with_dataframe_reports(spark, small_tables
                    log=JobLog("t", io.StringIO()))
     views.register_cleaned_tables(spark, leases_dest, sales_dest)
     clean = sales_ops.clean_sales(read_table(spark, small_tables, "property_sales"))
-    by_sql = [tuple(r) for r in views.run_report_sql(spark, "region_sales_summary").collect()]
+    by_sql = [tuple(r) for r in spark.table("region_sales_summary").collect()]
     by_df = [tuple(r) for r in reports.region_sales_summary(clean).collect()]
-    assert [r[:2] + r[3:] for r in by_sql] == [r[:2] + r[3:] for r in by_df]
-    audit_sql = sorted(tuple(r) for r in views.run_report_sql(spark, "compliance_audit").collect())
-    assert [r[:2] for r in audit_sql] == sorted(
-        (r.compliance_status, r.contract_count)
+    assert by_sql == by_df
+    audit_sql = sorted(tuple(r) for r in spark.sql("select * from compliance_audit").collect())
+    assert audit_sql == sorted(
+        tuple(r)
         for r in reports.compliance_audit(spark.read.parquet(leases_dest)).collect())
 
 

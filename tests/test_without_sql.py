@@ -107,15 +107,20 @@ def _fits(kind: str, text: str) -> bool:
 
 
 def test_inferred_landing_types_are_the_narrowest_that_fit(spark, small_tables):
-    from erfwise.operators.landing import MARKET_COLUMNS, market_rows
+    import csv
+
     from erfwise.sources.tables import read_table
 
     inferred = jobs.landing_csv_inferred(spark, small_tables)
-    text = market_rows(read_table(spark, small_tables, "landing_csv_lines"), typed=False).collect()
-    assert inferred.count() == len(text)
+    lines = sorted(tuple(r) for r in read_table(spark, small_tables, "landing_csv_lines")
+                   .select("file_path", "line_no", "line").collect())
+    headers = {path: [n.strip().lower() for n in line.split(",")] for path, no, line in lines if no == 1}
+    rows = [(path, next(csv.reader([line]), [])) for path, no, line in lines if no > 1]
+    assert inferred.count() == len(rows)
     types = dict(inferred.dtypes)
-    for name in MARKET_COLUMNS:
-        values = [getattr(r, name) for r in text if getattr(r, name) is not None]
+    for name in {n for names in headers.values() for n in names}:
+        places = [(fields, headers[path].index(name)) for path, fields in rows if name in headers[path]]
+        values = [fields[i] for fields, i in places if i < len(fields) and fields[i] != ""]
         want = next((k for k in ("int", "bigint", "double", "boolean", "date")
                      if all(_fits(k, v) for v in values)), "string")
         assert types[name] == want, name
