@@ -73,15 +73,15 @@ def fit(samples: list[np.ndarray], toxic: np.ndarray, steps: int = 150,
     """
     if not len(toxic) or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(FEATURES), 20.0 if len(toxic) and toxic[0] else -20.0)
-    sizes = np.array([len(s) for s in samples])
-    column = np.concatenate(samples)
-    row = np.repeat(np.arange(len(samples)), sizes)
-    counts = [np.bincount(column[toxic[row] == label], minlength=FEATURES) for label in (0, 1)]
+    counts = np.zeros((2, FEATURES), np.int32)
+    for own, label in zip(samples, toxic):
+        counts[label, own] += 1
     share = [(counts[label] + 1) / ((toxic == label).sum() + 2) for label in (0, 1)]
     ratio = np.log(share[1] / share[0])
     ratio[(np.abs(ratio) < LEAST_RATIO) | (counts[0] + counts[1] < LEAST_TEXTS)] = 0
-    told = ratio[column] != 0
-    column, row = column[told], row[told]
+    samples = [own[ratio[own] != 0] for own in samples]
+    column = np.concatenate(samples)
+    row = np.repeat(np.arange(len(samples), dtype=np.int32), [len(own) for own in samples])
     value = ratio[column]
     balance = np.where(toxic == 1, 0.5 / (toxic == 1).mean(), 0.5 / (toxic == 0).mean())
     weight, bias = np.zeros(FEATURES), 0.0
