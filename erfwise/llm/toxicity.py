@@ -105,9 +105,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     ``labels`` holds ``doc_id, toxic``; a document labelled more than once is
     toxic if any of its labels says so.  Rows with a null id or label teach nothing.
     """
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def feature_sets(texts: pd.Series) -> pd.Series:
-        return texts.map(features)
+        return pd.Series([features(t).tobytes() for t in texts], dtype=object)
 
     known = (labels.where("doc_id is not null and toxic in (0, 1)")
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -118,9 +118,12 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
         chosen = part if chosen is None else chosen.unionByName(part)
     # at most twice per_class pairs of numbers: bounded, so safe to broadcast
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("toxic", feature_sets("text").alias("features")).toPandas())
-    return fit([np.asarray(x, np.int32) for x in rows["features"]],
-               rows["toxic"].to_numpy(np.int64))
+            .select("toxic", feature_sets("text").alias("features")))
+    samples, toxic = [], []
+    for row in rows.toLocalIterator():  # one partition at a time, to spare the driver's memory
+        samples.append(np.frombuffer(row["features"], np.int32))
+        toxic.append(row["toxic"])
+    return fit(samples, np.array(toxic, np.int64))
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel, text: str | Column) -> Column:
