@@ -1,12 +1,13 @@
 """Command line for the batch jobs.
 
-    python -m erfwise.cli etl --leases L --sales S --out DIR
+    python -m erfwise.cli etl --leases L --sales S --out DIR [--raw]
     python -m erfwise.cli reports --leases L --sales S --out DIR
     python -m erfwise.cli export --table NAME=PATH [--table ...] --out DIR
     python -m erfwise.cli ingest --listing LAKE_FILES --lines LANDING_LINES --out DIR
 
-Inputs are Parquet tables.  JSON log records go to standard output; a failed
-run also prints an alert line and exits with status 1.
+Inputs are Parquet tables; with ``--raw``, a folder of lease texts and sales CSV
+files.  JSON log records go to standard output; a failed run also prints an
+alert line and exits with status 1.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from erfwise.plans import etl, export, ingest
 from erfwise.plans import reports as suite
 from erfwise.plans.joblog import JobLog
 from erfwise.session import build_session
+from erfwise.sources.files import read_lease_files, read_sales_files
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,6 +30,9 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--leases", required=True)
         p.add_argument("--sales", required=True)
         p.add_argument("--out", required=True)
+        if name == "etl":
+            p.add_argument("--raw", action="store_true",
+                           help="read a folder of lease texts and sales CSV files")
     p = sub.add_parser("export")
     p.add_argument("--table", action="append", required=True, help="NAME=PATH")
     p.add_argument("--out", required=True)
@@ -47,8 +52,9 @@ def main(argv: list[str] | None = None) -> int:
     log = JobLog(component)
     try:
         if args.command == "etl":
+            readers = (read_lease_files, read_sales_files) if args.raw else ()
             result = etl.run_etl_job(spark, args.leases, args.sales, f"{args.out}/compliance_report",
-                                     f"{args.out}/market_analytics", log)
+                                     f"{args.out}/market_analytics", log, *readers)
         elif args.command == "reports":
             result = suite.run_report_suite(spark, args.leases, args.sales, args.out, log)
         elif args.command == "export":

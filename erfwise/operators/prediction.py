@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from erfwise.operators.sales import clean_sales
 
-#: Training keeps rows whose price per m² lies in this band (rand per m²).
+#: Training keeps rows whose price per m² lies in this band (rand per m²) by default.
 PLAUSIBLE_RATE = (1_000.0, 100_000.0)
 
 
@@ -43,9 +43,11 @@ def _features(df: DataFrame, suburb_rates: DataFrame, fallback: float) -> DataFr
                          F.log(rate).alias("_log_rate"))
 
 
-def train_price_model(raw: DataFrame, holdout_pct: int = 20, seed: int = 7) -> PriceModel:
+def train_price_model(raw: DataFrame, holdout_pct: int = 20, seed: int = 7,
+                      plausible_rate: tuple[float, float] = PLAUSIBLE_RATE) -> PriceModel:
     """Fit on the training split and score the held-out split.
 
+    Only rows whose price per m² lies within ``plausible_rate`` are learned from.
     ``metrics`` has one row: training and held-out row counts, RMSE and R² of
     log price, median absolute percentage error, and the RMSE of always
     predicting the training mean (a baseline the model must beat).
@@ -54,7 +56,7 @@ def train_price_model(raw: DataFrame, holdout_pct: int = 20, seed: int = 7) -> P
     bucket = F.pmod(F.xxhash64(F.col("sale_id"), F.lit(seed)), F.lit(100))
     labelled = clean.select("*", (bucket < holdout_pct).alias("_holdout"),
                             F.log(F.col("price_zar").cast("double")).alias("label"))
-    train = labelled.where(~F.col("_holdout") & F.col("price_per_sqm").between(*PLAUSIBLE_RATE))
+    train = labelled.where(~F.col("_holdout") & F.col("price_per_sqm").between(*plausible_rate))
     test = labelled.where(F.col("_holdout"))
 
     norm_suburb = F.coalesce(F.initcap(F.trim(F.col("suburb"))), F.lit("Unknown"))

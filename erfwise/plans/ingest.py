@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from erfwise.functions.csvtext import header_names
+from erfwise.functions.csvtext import header_names, is_name_set
 from erfwise.operators.landing import MARKET_COLUMNS, market_rows
 from erfwise.plans.joblog import JobLog
 from erfwise.plans.storage import replace_table
@@ -31,11 +31,6 @@ class ZeroRowsError(ValueError):
     issue = "ZERO_ROWS"
 
 
-def _market_header(names):
-    wanted = F.array(*[F.lit(n) for n in sorted(MARKET_COLUMNS)])
-    return F.array_sort(F.array_distinct(names)) == wanted
-
-
 def guarded_ingest(spark: SparkSession, lake_files: DataFrame, lines: DataFrame, dest: str,
                    prefix: str = "landing/sync_raw/", log: JobLog | None = None) -> DataFrame:
     """Reload landed market files into the table at ``dest``; one status row.
@@ -59,8 +54,8 @@ def guarded_ingest(spark: SparkSession, lake_files: DataFrame, lines: DataFrame,
         F.count_if(F.col("line_no") > 1).alias("data_rows"))
     per_file = (files.join(line_summary, "file_path", "left")
                 .select("file_path",
-                        F.coalesce(_market_header(header_names(F.col("_header"))), F.lit(False))
-                        .alias("is_market"),
+                        F.coalesce(is_name_set(header_names(F.col("_header")), MARKET_COLUMNS),
+                                   F.lit(False)).alias("is_market"),
                         F.coalesce("data_rows", F.lit(0)).alias("data_rows")))
     summary = per_file.agg(
         F.count_if("is_market").alias("loaded"),

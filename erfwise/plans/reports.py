@@ -7,35 +7,22 @@ read their tables directly.  Every report is written as a gold table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from erfwise.operators import reports
 from erfwise.plans.etl import load_leases, load_sales
 from erfwise.plans.joblog import JobLog
-from erfwise.plans.storage import replace_table
+from erfwise.plans.storage import read_table_at, replace_table
 
 SUITE_SCHEMA = T.StructType([T.StructField("report", T.StringType()),
                              T.StructField("row_count", T.LongType()),
                              T.StructField("path", T.StringType())])
 
 
-def dashboard_reports(leases_silver: DataFrame, sales_silver: DataFrame) -> dict[str, DataFrame]:
-    """The five dashboard reports over the cleaned tables, by name."""
-    return {
-        "compliance_audit": reports.compliance_audit(leases_silver),
-        "top_suburbs": reports.top_suburbs(sales_silver),
-        "luxury_share": reports.luxury_share(sales_silver),
-        "price_distribution": reports.price_distribution(sales_silver),
-        "region_sales_summary": reports.region_sales_summary(sales_silver),
-    }
-
-
 def _store(df: DataFrame, dest: str, name: str, log: JobLog) -> int:
-    seen = Observation(name)
-    replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), dest)
-    n = int(seen.get["rows"])
+    replace_table(df, dest)
+    n = read_table_at(df.sparkSession, dest).count()
     log.info(f"Report {name}: {n} rows", row_count=n, destination=dest)
     return n
 
@@ -49,7 +36,7 @@ def run_report_suite(spark: SparkSession, leases_source: str, sales_source: str,
     leases_dest, sales_dest = f"{work}/silver/compliance_report", f"{work}/silver/market_analytics"
     load_leases(spark, leases_source, leases_dest, grain="document", log=log)
     load_sales(spark, sales_source, sales_dest, log=log)
-    leases_silver, sales_silver = spark.read.parquet(leases_dest), spark.read.parquet(sales_dest)
+    leases_silver, sales_silver = read_table_at(spark, leases_dest), read_table_at(spark, sales_dest)
     # The three sales aggregates share one scan: their rollup is stored once and
     # the reports are read from it.
     rollup_dest = f"{work}/gold/sales_rollup"

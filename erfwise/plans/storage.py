@@ -8,6 +8,7 @@ as explicit options so that no session default decides it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -19,19 +20,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+#: Start of the names of columns that only name a partitioned table's folders.
+FOLDER = "folder_of_"
+
+
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                   fmt: str = "parquet", rebalance: bool = True) -> None:
-    """Replace the table at ``path`` with ``df``.
+    """Replace the table at ``path`` with ``df``, one folder per value of ``partition_by``.
+
+    A folder name cannot tell an empty text from null, so the columns themselves
+    stay in the files and a marked copy of each (``folder_of_region=_North``) names
+    the folders.  Filters on the column still skip the other folders' files by
+    their statistics.
 
     For a partitioned table the rows are first rebalanced on the partition
     columns, so each task writes to few partitions; adaptive execution splits
     partitions that are too large, so a hot value does not end up in one file.
     """
-    writer_df = df.hint("rebalance", *partition_by) if (partition_by and rebalance) else df
-    writer = (writer_df.write.mode("overwrite").format(fmt)
+    folders = [FOLDER + name for name in partition_by]
+    out = df.select("*", *(F.concat(F.lit("_"), F.col(name)).alias(FOLDER + name)
+                           for name in partition_by))
+    if folders and rebalance:
+        out = out.hint("rebalance", *folders)
+    writer = (out.write.mode("overwrite").format(fmt)
               .option("partitionOverwriteMode", "static"))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.save(path)
 
 
@@ -52,11 +66,12 @@ def read_table_at(spark: SparkSession, path: str, schema: StructType | None = No
                   fmt: str = "parquet", columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read a table written by :func:`replace_table`, columns in ``columns`` order.
 
-    With a ``schema`` the partition values are read as declared types (no type
-    inference from folder names).
+    Columns that only name folders are left out.  With a ``schema`` the partition
+    values are read as declared types (no type inference from folder names).
     """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(path)
+    df = df.drop(*(name for name in df.columns if name.startswith(FOLDER)))
     return df.select(*columns) if columns else df

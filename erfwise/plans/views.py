@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from erfwise.operators import reports
+from erfwise.plans.storage import read_table_at
 
 
 def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
@@ -16,7 +17,7 @@ def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> None:
 def register_cleaned_tables(spark: SparkSession, leases_path: str, sales_path: str) -> None:
     """Register the stored tables as ``clean_leases`` and ``clean_sales``, and each report
     on them under the report's name."""
-    leases, sales = spark.read.parquet(leases_path), spark.read.parquet(sales_path)
+    leases, sales = read_table_at(spark, leases_path), read_table_at(spark, sales_path)
     register_views(spark, {
         "clean_leases": leases, "clean_sales": sales,
         "compliance_audit": reports.compliance_audit(leases),

@@ -47,6 +47,18 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType | None = No
     return spark.read.csv(path, header=True, **options)
 
 
+#: Columns of a raw sales CSV, in file order.
+SALES_CSV = ("sale_id string, date date, region string, suburb string, property_type string, "
+             "price_zar bigint, sq_meters int")
+
+
+def read_sales_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw sales CSV files as sales rows, with the file they come from and when it landed."""
+    return read_csv_text(spark, path, StructType.fromDDL(SALES_CSV)).select(
+        "*", F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"))
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A listing of every file under ``folder``: ``path``, ``length``, ``modified_at``.
 

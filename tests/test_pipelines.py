@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from erfwise.operators import snapshots, storage
 from erfwise.plans import catalog, etl, export, history, ingest
+from erfwise.plans import storage as storage_plans
 from erfwise.plans.joblog import JobLog
+from erfwise.sources import files
 
 SALES_DDL = ("sale_id string, date date, region string, suburb string, property_type string, "
              "price_zar bigint, sq_meters int, source_file string, landed_at timestamp")
@@ -70,7 +72,8 @@ def test_lease_load_skips_when_there_are_no_lines(spark, scratch):
 
 def test_csv_export_round_trips_text_and_nulls(spark, scratch):
     # Invented values exercising quoting, line breaks, spaces, empty strings and nulls.
-    values = ['plain', 'a, b', 'say "hi"', 'two\nlines', '  padded  ', '', None, '"', ',']
+    values = ['plain', 'a, b', 'say "hi"', 'two\nlines', '  padded  ', '', None, '"', ',',
+              '\\N', '\\\\N', '\\N\n', 'N']
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, text string")
     src = f"{scratch}/table"
     df.write.partitionBy("id").parquet(src)
@@ -83,6 +86,35 @@ def test_csv_export_round_trips_text_and_nulls(spark, scratch):
         (i, v) for i, v in enumerate(values))
 
 
+def test_partitioned_tables_tell_empty_regions_from_missing_ones(spark, scratch):
+    src, regions = f"{scratch}/raw", ["", None, "North", "north ", "a/b=c", "_", "7"]
+    _sales(spark, [_sale(i, region=r) for i, r in enumerate(regions)]).write.parquet(src)
+    etl.load_sales(spark, src, f"{scratch}/silver", log=JobLog("t", io.StringIO()))
+    back = storage_plans.read_table_at(spark, f"{scratch}/silver")
+    assert {r.sale_id: r.region for r in back.collect()} == {f"s{i}": r for i, r in enumerate(regions)}
+    assert "folder_of_region" not in back.columns
+    export.export_tables(spark, {"market": f"{scratch}/silver"}, f"{scratch}/csv",
+                         log=JobLog("t", io.StringIO()))
+    exported = export.read_csv_export(spark, f"{scratch}/csv/market", back.schema)
+    assert sorted(map(str, exported.collect())) == sorted(map(str, back.collect()))
+
+
+def test_raw_files_are_loaded(spark, scratch):
+    import pathlib
+
+    leases, sales = pathlib.Path(scratch, "leases"), pathlib.Path(scratch, "sales")
+    leases.mkdir(), sales.mkdir()
+    (leases / "a.txt").write_text("first line\nsecond line\n")
+    header = "sale_id,date,region,suburb,property_type,price_zar,sq_meters\n"
+    (sales / "one.csv").write_text(header + "s1,2024-01-01,North,Oak,House,100,10\n")
+    (sales / "two.csv").write_text(header + "s2,2024-01-02,South,Elm,House,,10\n")
+    steps = etl.run_etl_job(spark, str(leases), str(sales), f"{scratch}/l", f"{scratch}/s",
+                            JobLog("t", io.StringIO()), files.read_lease_files, files.read_sales_files)
+    assert [tuple(r) for r in steps.collect()] == [("leases", 2, 2, "WRITTEN"), ("sales", 2, 1, "WRITTEN")]
+    row = storage_plans.read_table_at(spark, f"{scratch}/s").first()
+    assert row.source_file.endswith("one.csv") and row.price_per_sqm == 10
+
+
 def test_catalog_registration_is_idempotent(spark, scratch):
     raw = _sales(spark, [_sale(1), _sale(2, region="South")])
     catalog.load_sales_catalog(spark, raw, f"{scratch}/m1", table_name="market_test",
@@ -119,6 +151,10 @@ def test_guarded_ingest_paths(spark, scratch):
     assert spark.read.parquet(f"{scratch}/t").columns[-9:] == list(
         ("sale_id", "date", "region", "suburb", "property_type", "price_zar", "sq_meters",
          "price_per_sqm", "is_luxury"))
+    repeated = lines.withColumn("line", F.regexp_replace("line", "is_luxury$", "is_luxury,Region"))
+    status = ingest.guarded_ingest(spark, files, repeated, f"{scratch}/r", log=JobLog("t", io.StringIO()))
+    assert tuple(status.first()) == ("SUCCESS", 2, 1, 1, 1)
+    assert spark.read.parquet(f"{scratch}/r").count() == 1
     empty = _listing(spark, [("landing/sync_raw/z.csv", 0)])
     skipped = ingest.guarded_ingest(spark, empty, lines, f"{scratch}/t2", log=JobLog("t", io.StringIO()))
     assert tuple(skipped.first()) == ("SKIPPED_NO_DATA", 1, 0, 0, 0)
@@ -151,7 +187,13 @@ def test_snapshot_history_and_reads(spark, scratch):
     got = sorted((r.snapshot_id, r.sale_id) for r in hist.collect())
     assert got == [(1, "s1"), (2, "s1"), (2, "s2")]
     assert snapshots.read_history_version(hist, 2).count() == 2
-    at = snapshots.snapshot_at_time(raw, "2024-03-31 00:00:00")
+    history.write_sales_history(raw, dest)
+    assert sorted(spark.read.parquet(dest).inputFiles()) == sorted(hist.inputFiles())
+    april = raw.union(_sales(spark, [_sale(4, landed=dt.datetime(2024, 4, 2))]))
+    history.write_sales_history(april, dest)
+    assert set(hist.inputFiles()) < set(spark.read.parquet(dest).inputFiles())
+    assert spark.read.parquet(dest).where("snapshot_id = 3").count() == 3
+    at =snapshots.snapshot_at_time(raw, "2024-03-31 00:00:00")
     assert [r.snapshot_id for r in at.collect()] == [1]
     with pytest.raises(LookupError):
         snapshots.snapshot_at_version(raw, 3)
