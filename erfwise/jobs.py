@@ -20,7 +20,7 @@ from erfwise.functions.pricing import SALES_COLUMNS
 from erfwise.operators import (anomalies, landing, leases, logs, quality, reports, runs,
                                sales, snapshots, storage)
 from erfwise.operators.prediction import train_price_model
-from erfwise.plans import catalog, etl, export, history, ingest
+from erfwise.plans import catalog, etl, export, history, ingest, refresh
 from erfwise.plans import reports as suite
 from erfwise.plans.storage import read_table_at
 from erfwise.session import run_folder, use_utc
@@ -357,6 +357,19 @@ def landing_schema_violations(spark, folder):
     return landing.schema_violations(_t(spark, folder, "landing_csv_lines"))
 
 
+def landed_sales_refresh(spark, folder):
+    work = run_folder(spark, "landed_sales")
+    refresh.refresh_sales(_t(spark, folder, "landing_csv_lines"), f"{work}/sales", f"{work}/quarantine")
+    return read_table_at(spark, f"{work}/sales")
+
+
+def landed_compliance_refresh(spark, folder):
+    work = run_folder(spark, "landed_compliance")
+    refresh.refresh_compliance(_t(spark, folder, "landing_csv_lines"), f"{work}/statuses",
+                               f"{work}/quarantine")
+    return read_table_at(spark, f"{work}/statuses")
+
+
 def landing_file_audit(spark, folder):
     return landing.file_audit(_t(spark, folder, "lake_files"),
                               _t(spark, folder, "landing_csv_lines"))
@@ -386,3 +399,29 @@ def region_summary_normalized(spark, folder):
 
 def job_run_durations_by_day(spark, folder):
     return runs.daily_run_durations(runs.job_runs(_lines(spark, folder)))
+
+
+def job_run_duration_percentiles(spark, folder):
+    return runs.daily_duration_percentiles(runs.job_runs(_lines(spark, folder)))
+
+
+def landing_availability_lag(spark, folder, prefix: str = "landing/sync_raw/",
+                             component: str = "LakeIngest"):
+    """Minutes from each non-empty file's landing to the end of the ingest run that took it."""
+    files = _t(spark, folder, "lake_files").where(
+        F.col("path").startswith(prefix) & ~F.col("path").endswith("/") & (F.col("length") > 0))
+    ingests = runs.job_runs(_lines(spark, folder)).where(F.col("component") == component)
+    return runs.availability_lag(
+        files.select(F.col("path").alias("file_path"), F.col("modified_at").alias("landed_at")), ingests)
+
+
+def critical_last_hour(spark, folder):
+    return logs.recent_critical(_lines(spark, folder))
+
+
+def lease_clause_variants(spark, folder):
+    return leases.clause_variants(_t(spark, folder, "lease_documents"))
+
+
+def sales_file_lineage(spark, folder):
+    return sales.file_lineage(_t(spark, folder, "property_sales"))

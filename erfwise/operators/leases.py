@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erfwise.functions.compliance import (
-    ERROR_EMPTY, STANDARD_TERMS, TWO_TERMS, compliance_status, three_state_status)
+    ERROR_EMPTY, STANDARD_TERMS, TWO_TERMS, compliance_status, matches_terms, three_state_status)
 from erfwise.functions.text import iso_date, labelled_field, split_lines
 
 CONTRACTS_PREFIX = "raw/contracts/"
@@ -136,6 +136,25 @@ def compliance_by_month(leases: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lease_count")))
 
 
+def clause_variants(leases: DataFrame) -> DataFrame:
+    """Lease files per UTC landing month and wording of the two clauses the rule looks for.
+
+    ``disclosure`` tells how 'defect disclosure' is written: PLAIN (as the rule wants
+    it), HYPHENATED, SPLIT over other white space, or NONE.  ``identity`` tells whether
+    an identity term stands as a WHOLE_WORD, only INSIDE_WORD, or nowhere (NONE).
+    """
+    body = F.lower("document_body")
+    disclosure = (F.when(body.contains("defect disclosure"), "PLAIN")
+                  .when(body.rlike(r"(?U)defect\s*+-[\s-]*+disclosure"), "HYPHENATED")
+                  .when(body.rlike(r"(?U)defect\s++disclosure"), "SPLIT").otherwise("NONE"))
+    identity = (F.when(matches_terms(F.col("document_body"), STANDARD_TERMS[1:], whole_word=True),
+                       "WHOLE_WORD")
+                .when(body.contains("fica"), "INSIDE_WORD").otherwise("NONE"))
+    return (leases.groupBy(F.trunc(F.to_date("landed_at"), "month").alias("month"),
+                           disclosure.alias("disclosure"), identity.alias("identity"))
+            .agg(F.count(F.lit(1)).alias("lease_count")))
+
+
 #: A lease landing more than this many days after its signing date counts as late.
 LATE_LEASE_DAYS = 30
 

@@ -39,6 +39,22 @@ def latest_critical(lines: DataFrame, n: int = 100, level: str = "CRITICAL") ->
             .limit(n))
 
 
+def recent_critical(lines: DataFrame, until: dt.datetime | str | None = None, span: str = "1 hour",
+                    level: str = "CRITICAL") -> DataFrame:
+    """Every record at ``level`` within the ``span`` that ends at ``until``, newest first.
+
+    Without ``until`` the span ends at the newest of these records.  Records
+    exactly one span older are left out.
+    """
+    records = (json_records(lines, (F.col("level") == F.lit(level)) & F.col("timestamp").isNotNull(),
+                            ["timestamp", "component", "message", "error"])
+               .select(*LINE_KEY, "timestamp", "component", "message", "error"))
+    end = F.lit(until or records.agg(F.max("timestamp")).first()[0]).cast("timestamp")
+    return (records.where((F.col("timestamp") > end - F.expr(f"INTERVAL {span}"))
+                          & (F.col("timestamp") <= end))
+            .orderBy(F.desc("timestamp"), "log_file", "byte_offset"))
+
+
 def errors_by_component(lines: DataFrame, level: str = "ERROR") -> DataFrame:
     """ERROR records per component (CRITICAL does not count)."""
     return (json_records(lines, F.col("level") == F.lit(level), ["component"])

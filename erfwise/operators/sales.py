@@ -73,6 +73,22 @@ def current_state(raw: DataFrame, threshold: int = LUXURY_THRESHOLD_ZAR) -> Data
     return latest_versions(clean_sales(raw, threshold))
 
 
+def file_lineage(raw: DataFrame) -> DataFrame:
+    """What became of each source file's rows: read, rejected by cleaning, replaced by
+    another row of their sale, and still in the current table."""
+    read = raw.select("source_file", F.lit(1).alias("_in"),
+                      (~F.coalesce(is_clean_sale(), F.lit(False))).cast("int").alias("_rejected"),
+                      F.lit(0).alias("_current"))
+    current = current_state(raw).select("source_file", F.lit(0).alias("_in"),
+                                        F.lit(0).alias("_rejected"), F.lit(1).alias("_current"))
+    return (read.unionByName(current).groupBy("source_file")
+            .agg(F.sum("_in").alias("rows_in"), F.sum("_rejected").alias("rejected_rows"),
+                 F.sum("_current").alias("current_rows"))
+            .select("source_file", "rows_in", "rejected_rows",
+                    (F.col("rows_in") - F.col("rejected_rows") - F.col("current_rows"))
+                    .alias("replaced_rows"), "current_rows"))
+
+
 def merge_current_state(current: DataFrame | None, updates: DataFrame,
                         threshold: int = LUXURY_THRESHOLD_ZAR) -> DataFrame:
     """Upsert raw ``updates`` into ``current``: new ids are inserted, newer versions replace
