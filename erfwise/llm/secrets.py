@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -57,12 +57,17 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 def other_tokens(text: str, spans: list[tuple[str, int, int, str]]) -> Iterator[tuple[int, int, str]]:
     """Long tokens that no span touches."""
+    covered: list[list[int]] = []
+    for _, start, end, _ in spans:
+        if covered and start < covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], end)
+        else:
+            covered.append([start, end])
     at = 0
-    spans = sorted(spans, key=lambda x: x[2])
     for m in _TOKEN.finditer(text):
-        while at < len(spans) and spans[at][2] <= m.start():
+        while at < len(covered) and covered[at][1] <= m.start():
             at += 1
-        if not any(start < m.end() for _, start, _, _ in spans[at:at + len(KINDS) * 4]):
+        if at == len(covered) or covered[at][0] >= m.end():
             yield m.start(), m.end(), m[0]
 
 
@@ -179,13 +184,18 @@ class SecretFormats:
             - self.ordinary.log_likelihood(token, RARE)
 
 
+def _place(value: str) -> tuple[int, str]:
+    """Where a value stands in the order from which samples are taken."""
+    return xxh64_intdigest(value) >> 1, value
+
+
 def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> SecretFormats:
     """Infer automata from the credentials and ordinary tokens in ``docs.text``.
 
     At most ``sample`` distinct values of each kind are used, chosen by hash.
     """
     def lowest(values: set[str]) -> set[str]:
-        return set(heapq.nsmallest(sample, values, key=lambda v: (xxh64_intdigest(v), v)))
+        return set(heapq.nsmallest(sample, values, key=_place))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # the lowest hashes of each task hold the lowest of all, so only they are sent on
@@ -197,16 +207,21 @@ def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> SecretFormats:
                     found[kind].add(value)
                 found[""].update(value for _, _, value in other_tokens(text, spans))
             found = {kind: lowest(values) for kind, values in found.items()}
-        rows = [(kind, value) for kind, values in found.items() for value in values]
-        yield pa.RecordBatch.from_pydict({"kind": pa.array([k for k, _ in rows], pa.string()),
-                                          "value": pa.array([v for _, v in rows], pa.string())})
+        rows = [(kind, *_place(value)) for kind, values in found.items() for value in values]
+        kinds, places, values = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_pydict({"kind": pa.array(kinds, pa.string()),
+                                          "place": pa.array(places, pa.int64()),
+                                          "value": pa.array(values, pa.string())})
 
+    in_kind = Window.partitionBy("kind").orderBy("place", "value")
     rows = (docs.where("text is not null").select("text")
-            .mapInArrow(tokens, "kind string, value string").distinct().collect())
-    found: dict[str, set[str]] = {}
+            .mapInArrow(tokens, "kind string, place long, value string").distinct()
+            .withColumn("n", F.row_number().over(in_kind)).where(F.col("n") <= sample)
+            .select("kind", "value").collect())
+    found: dict[str, list[str]] = {}
     for kind, value in rows:
-        found.setdefault(kind, set()).add(value)
-    automata = {kind: FormatAutomaton.infer(sorted(lowest(values))) for kind, values in found.items()}
+        found.setdefault(kind, []).append(value)
+    automata = {kind: FormatAutomaton.infer(sorted(values)) for kind, values in found.items()}
     ordinary = automata.pop("", None)
     return SecretFormats(automata, ordinary)
 

@@ -23,6 +23,8 @@ FEATURES = 1 << 18
 LENGTHS = (4, 6)
 #: Labelled texts of each class to learn from at most, chosen by a hash of their id.
 SAMPLE_PER_CLASS = 4000
+#: Parts in which the driver reads the features of the chosen texts, one after the other.
+PARTS_READ = 16
 #: n-grams whose log-count ratio is smaller carry no weight.
 LEAST_RATIO = 1.0
 #: So do n-grams that fewer of the labelled texts hold.
@@ -118,7 +120,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
         chosen = part if chosen is None else chosen.unionByName(part)
     # at most twice per_class pairs of numbers: bounded, so safe to broadcast
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("toxic", feature_sets("text").alias("features")))
+            .select("doc_id", "toxic", feature_sets("text").alias("features"))
+            # few parts in a fixed order, however many tasks read the corpus
+            .repartition(PARTS_READ, "doc_id").sortWithinPartitions("doc_id", "features"))
     samples, toxic = [], []
     for row in rows.toLocalIterator():  # one partition at a time, to spare the driver's memory
         samples.append(np.frombuffer(row["features"], np.int32))
