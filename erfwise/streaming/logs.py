@@ -13,7 +13,7 @@ state with the event-time watermark instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,31 @@ LOG_LINE_SCHEMA = T.StructType([
     T.StructField("byte_offset", T.LongType()), T.StructField("arrived_at", T.TimestampType()),
     T.StructField("value", T.StringType())])
 
+#: What starts an alert line.
+ALERT_START = "!! ALERT: "
+
+
+def text_file_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the lines of finished text files below ``folder``: ``log_file``, ``value``.
+
+    ``log_file`` is the URL-encoded path.  A file is read whole in one micro-batch.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select(F.col("_metadata.file_path").alias("log_file"), "value")
+
+
+def file_summaries(batch: DataFrame) -> DataFrame:
+    """Per log file of one micro-batch: lines, JSON records, errors and alert lines."""
+    parsed = parse_lines(batch.withColumn("byte_offset", F.lit(None).cast("long")))
+    return parsed.groupBy("log_file").agg(
+        F.count(F.lit(1)).alias("line_count"), F.count_if("is_json").alias("json_count"),
+        F.count_if(F.col("level") == "ERROR").alias("error_count"),
+        F.count_if(F.col("level") == "CRITICAL").alias("critical_count"),
+        F.count_if(F.col("raw").startswith(ALERT_START)).alias("alert_count"))
+
+
 #: Columns kept by the live parsed-log table.
 STREAM_RECORD_COLUMNS = ("log_file", "byte_offset", "raw", "is_json", "timestamp", "level",
                          "component", "message", "row_count", "mount_point", "error", "exception")
