@@ -1,8 +1,10 @@
 """Finding benchmark passages in documents by SimHash fingerprints of item-sized windows.
 
-Every benchmark item is represented by a window of its inner words: at the least
+Every benchmark item is represented by windows of its inner words: at the least
 similarity asked for, only words at its edges can differ, or one word in each
 forty, so some window of the item stands unchanged in a contaminated document.
+More words can be missing where a document begins or ends within the item, so
+further windows lie deeper inside it.
 Documents are fingerprinted at every word for each window length in use.  An
 index of fingerprint quarters finds all fingerprints within a Hamming distance;
 the similarity of word shingles, weighted by how often each occurs, then decides.
@@ -64,6 +66,22 @@ def _window_lengths(n: int) -> int:
     return length
 
 
+def _inner_windows(words: int, shingles: int, least: float) -> Iterator[tuple[int, int]]:
+    """``(length, offset)`` of the windows that represent an item.
+
+    Changed shingles count for the item and for the document, missing ones for the
+    item alone, so more words can be missing at an edge than changed; fewer others
+    can then differ.
+    """
+    for share, apart in (((1 - least) / (1 + least), 40), (1 - least, 90)):
+        edge = int(shingles * share + 1e-9)
+        parts = shingles // apart + 1
+        room = (words - 2 * edge) // parts
+        length = _window_lengths(room)
+        for part in range(parts):
+            yield length, edge + part * room + (room - length) // 2
+
+
 @dataclass
 class _Index:
     """Fingerprints of one window length, by the values of their quarters."""
@@ -119,12 +137,7 @@ class Benchmark:
             own = shingle_hashes(words, SHINGLE)
             if not len(own):
                 continue
-            edge = int(len(own) * (1 - least) / (1 + least))
-            parts = len(own) // 40 + 1
-            length = _window_lengths((len(words) - 2 * edge) // parts)
-            for part in range(parts):
-                room = (len(words) - 2 * edge) // parts
-                offset = edge + part * room + (room - length) // 2
+            for length, offset in sorted(set(_inner_windows(len(words), len(own), least))):
                 (_, prints), = fingerprints(words[offset:offset + length], [length])
                 windows[length].append((int(prints[0]), len(self.items), offset))
             self.items.append((item_id, len(words), Counter(own.tolist())))
@@ -139,25 +152,30 @@ class Benchmark:
         words, offsets = word_hashes(b" ".join(data))
         ends = np.searchsorted(offsets, np.cumsum([len(d) + 1 for d in data]))
         best: list[dict[int, tuple[float, int]]] = [{} for _ in data]
-        for item, row in sorted(self._near(words)):
-            doc = int(np.searchsorted(ends, max(row, 0), side="right"))
+        # the item's first word may lie before the text that the window stands in
+        near = {(item, row, int(np.searchsorted(ends, inside, side="right")))
+                for item, row, inside in self._near(words)}
+        for item, row, doc in sorted(near):
             begin = int(ends[doc - 1]) if doc else 0
-            for start in {max(row + shift, begin) for shift in (-1, 0, 1)}:
-                similarity = self._similarity(item, words[start:min(start + self.items[item][1],
+            for first in (row - 1, row, row + 1):
+                start = max(first, begin)
+                similarity = self._similarity(item, words[start:min(first + self.items[item][1],
                                                                     int(ends[doc]))])
                 if similarity >= self.least:
                     best[doc][item] = max(best[doc].get(item, (0.0, 0)), (similarity, begin - start))
         return [[(self.items[i][0], s, -start) for i, (s, start) in sorted(found.items())]
                 for found in best]
 
-    def _near(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """``(item, first word)`` wherever a window's fingerprint is near an item's."""
-        near: set[tuple[int, int]] = set()
+    def _near(self, words: np.ndarray) -> set[tuple[int, int, int]]:
+        """``(item, its first word, the window's middle word)`` wherever a window's
+        fingerprint is near an item's."""
+        near: set[tuple[int, int, int]] = set()
         for at in range(0, len(words), CHUNK):
             part = words[at:at + CHUNK + max(self.index, default=0)]
             for length, prints in fingerprints(part, list(self.index)):
                 index = self.index[length]
-                near.update((int(index.item[row]), at + place - int(index.offset[row]))
+                near.update((int(index.item[row]), at + place - int(index.offset[row]),
+                             at + place + length // 2)
                             for place, row in index.near(prints))
         return near
 
