@@ -8,10 +8,12 @@ further windows lie deeper inside it.
 Documents are fingerprinted at every word for each window length in use.  An
 index of fingerprint quarters finds all fingerprints within a Hamming distance;
 the similarity of word shingles, weighted by how often each occurs, then decides.
+Items too short for a shingle are found where all their words stand in a row.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -35,16 +37,28 @@ ITEMS_AT_ONCE = 20_000
 MATCHES = "array<struct<item_id: bigint, similarity: double, start_word: int>>"
 
 _WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+#: Punctuation of East Asian scripts; then, as a group, characters of scripts without spaces:
+#: Thai, Lao, Burmese, Khmer, Japanese syllables and Chinese characters.
+_UNSPACED = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\u30fb"
+                       "\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+                       "|([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
 
 
 def _plain(text: str | None) -> bytes:
-    """Lower-case text with a space for ASCII punctuation and white space."""
-    return (text or "").lower().encode("utf-8", "replace").translate(_WORDS)
+    """Lower-case text with a space for punctuation and white space.
+
+    Each character of a script without spaces becomes a word of its own.
+    """
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return text.encode("utf-8", "replace").translate(_WORDS)
 
 
 def fingerprints(words: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
     """64-bit SimHash of the word pairs in every window, for each window length."""
-    if len(words) < 2:
+    if len(words) < 2 or not lengths:
         return
     pairs = shingle_hashes(words, 2)
     bits = np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1)
@@ -125,21 +139,26 @@ class _Index:
 class Benchmark:
     """Benchmark items ready to be searched for.
 
-    Items with a null text, or with fewer than five words, match nothing.
+    Items without words match nothing.
     """
 
     def __init__(self, items: list[tuple[int | None, str | None]],
                  least: float = LEAST_SIMILARITY):
         self.least, self.items = least, []
         windows = defaultdict(list)
+        #: Items too short for a shingle, by their number of words and the hash of all of them.
+        self.short: dict[int, dict[int, list[int]]] = {}
         for item_id, text in items:
             words, _ = word_hashes(_plain(text))
-            own = shingle_hashes(words, SHINGLE)
-            if not len(own):
+            if not len(words):
                 continue
-            for length, offset in sorted(set(_inner_windows(len(words), len(own), least))):
-                (_, prints), = fingerprints(words[offset:offset + length], [length])
-                windows[length].append((int(prints[0]), len(self.items), offset))
+            own = shingle_hashes(words, min(SHINGLE, len(words)))
+            if len(words) < SHINGLE:
+                self.short.setdefault(len(words), {}).setdefault(int(own[0]), []).append(len(self.items))
+            else:
+                for length, offset in sorted(set(_inner_windows(len(words), len(own), least))):
+                    (_, prints), = fingerprints(words[offset:offset + length], [length])
+                    windows[length].append((int(prints[0]), len(self.items), offset))
             self.items.append((item_id, len(words), Counter(own.tolist())))
         self.index = {length: _Index.build(rows) for length, rows in sorted(windows.items())}
 
@@ -168,8 +187,12 @@ class Benchmark:
 
     def _near(self, words: np.ndarray) -> set[tuple[int, int, int]]:
         """``(item, its first word, the window's middle word)`` wherever a window's
-        fingerprint is near an item's."""
+        fingerprint is near an item's, or a short item stands."""
         near: set[tuple[int, int, int]] = set()
+        for size, items in self.short.items():
+            runs = shingle_hashes(words, size)
+            for place in np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64))).tolist():
+                near.update((item, place, place) for item in items[int(runs[place])])
         for at in range(0, len(words), CHUNK):
             part = words[at:at + CHUNK + max(self.index, default=0)]
             for length, prints in fingerprints(part, list(self.index)):
@@ -180,7 +203,8 @@ class Benchmark:
         return near
 
     def _similarity(self, item: int, words: np.ndarray) -> float:
-        own, there = self.items[item][2], Counter(shingle_hashes(words, SHINGLE).tolist())
+        _, size, own = self.items[item]
+        there = Counter(shingle_hashes(words, min(SHINGLE, size)).tolist())
         shared = (own & there).total()
         return shared / (own.total() + there.total() - shared)
 
