@@ -39,19 +39,21 @@ def test_files_become_available_with_the_first_run_to_end(spark, bucket_seconds)
         spark.createDataFrame(files, "file_path string, landed_at timestamp"),
         spark.createDataFrame(rows, RUNS_DDL), bucket_seconds=bucket_seconds).collect()}
     first = min(r[1] for r in rows)
-    assert set(got) == {f for f, at in files if at >= first}
+    assert set(got) == {f for f, _ in files}
+    assert min(at for _, at in files) < first
     for name, at in files:
-        if at >= first:
-            end = min((r[2] for r in rows if r[3] == "SUCCESS" and r[1] >= at), default=None)
-            wait = (end - at).total_seconds() / 60 if end else None
-            assert got[name].available_at == end
-            assert got[name].wait_minutes == (pytest.approx(wait) if end else None)
-            assert got[name].is_late == (wait is None or wait > 10)
+        end = min((r[2] for r in rows if r[3] == "SUCCESS" and r[1] >= at), default=None)
+        wait = (end - at).total_seconds() / 60 if end else None
+        assert got[name].available_at == end
+        assert got[name].wait_minutes == (pytest.approx(wait) if end else None)
+        assert got[name].is_late == (wait is None or wait > 10)
+        assert got[name].before_first_run == (at < first)
 
 
-def test_no_runs_cover_no_files(spark):
+def test_without_runs_no_file_is_available(spark):
     files = spark.createDataFrame([("f", START)], "file_path string, landed_at timestamp")
-    assert runs.availability_lag(files, spark.createDataFrame([], RUNS_DDL)).collect() == []
+    found = runs.availability_lag(files, spark.createDataFrame([], RUNS_DDL)).collect()
+    assert [tuple(r) for r in found] == [("f", START, None, None, True, True)]
 
 
 def test_percentiles_are_near_their_rank(spark):
