@@ -177,6 +177,17 @@ def test_current_state_upsert_is_idempotent(spark, scratch):
     assert once == twice == [("s1", 150), ("s2", 200), ("s3", 1_000_000)]
 
 
+def test_sales_that_land_later_in_a_stored_month_are_added(spark, scratch):
+    days = [(1, 5), (3, 9), (3, 20), (4, 2)]
+    raw = [_sale(i, landed=dt.datetime(2024, *day)) for i, day in enumerate(days)]
+    dest = f"{scratch}/history"
+    for landed in (2, 3, 4):
+        history.write_sales_history(_sales(spark, raw[:landed]), dest)
+        found = snapshots.snapshot_history(_sales(spark, raw[:landed])).select("snapshot_id", "sale_id")
+        stored = spark.read.parquet(dest).select("snapshot_id", "sale_id")
+        assert sorted(stored.collect()) == sorted(found.collect())
+
+
 def test_snapshot_history_and_reads(spark, scratch):
     raw = _sales(spark, [_sale(1, landed=dt.datetime(2024, 1, 5)),
                          _sale(2, landed=dt.datetime(2024, 3, 9)),
