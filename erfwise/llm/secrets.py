@@ -4,9 +4,10 @@ Fixed patterns find assignments to secret-sounding names, access key ids and
 long hexadecimal strings.  The values they find are the labelled credentials
 from which one automaton per kind is inferred: a prefix tree of the values in
 which states are merged while their outgoing probabilities are statistically
-compatible.  Every other long token in the corpus is then scored: a token whose
-format is far likelier under a credential automaton than under the automaton of
-ordinary tokens is reported as ``learned``.
+compatible.  Every other token of eight characters or more is then scored, whole and
+without a name before ``=`` or punctuation at its edges: what is far likelier under a
+credential automaton than under the automaton of ordinary tokens is reported as
+``learned``.
 """
 
 from __future__ import annotations
@@ -36,7 +37,10 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}+")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{8,}+")
+_BETWEEN_EQUALS = re.compile(r"[^=]+(?:=+\Z)?")
+#: Characters of the shortest secret outside fixed formats, and of tokens that count as long.
+SHORTEST, LONG = 8, 16
 
 #: Distinct values of each kind, and ordinary tokens, that the automata are inferred from at most.
 SAMPLE = 500
@@ -49,14 +53,14 @@ LEAST_LOG_RATIO = 1.0
 
 def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
     """``(kind, start, end, value)`` of the fixed patterns, by start, then kind."""
-    found = [("assign", m.start(), m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
+    found = [("assign", m.start(), m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= SHORTEST]
     found += [("access", *m.span(), m[0]) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span(), m[0]) for m in _HEX.finditer(text)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
 def other_tokens(text: str, spans: list[tuple[str, int, int, str]]) -> Iterator[tuple[int, int, str]]:
-    """Long tokens that no span touches."""
+    """Tokens of eight characters or more that no span touches."""
     covered: list[list[int]] = []
     for _, start, end, _ in spans:
         if covered and start < covered[-1][1]:
@@ -71,6 +75,22 @@ def other_tokens(text: str, spans: list[tuple[str, int, int, str]]) -> Iterator[
             yield m.start(), m.end(), m[0]
 
 
+def candidates(token: str) -> Iterator[tuple[int, int]]:
+    """Where a secret can stand in a token: all of it, what follows the first ``=``, and
+    what stands between ``=``; each also without punctuation at its edges."""
+    parts = [(0, len(token))]
+    if "=" in token:
+        parts.append((token.index("=") + 1, len(token)))
+        parts += [m.span() for m in _BETWEEN_EQUALS.finditer(token)]
+    for start, end in parts:
+        part = token[start:end]
+        first = start + len(part) - len(part.lstrip("+/_.=-"))
+        for last in (end, start + len(part.rstrip(".")), start + len(part.rstrip("+/_.=-"))):
+            for begin in (start, first):
+                if last - begin >= SHORTEST:
+                    yield begin, last
+
+
 @dataclass(eq=False)
 class _State:
     """Strings that reach a state, strings that end in it, and what follows."""
@@ -171,17 +191,28 @@ RARE = math.log(1e-3)
 
 @dataclass
 class SecretFormats:
-    """Automata of credentials by kind, and of ordinary tokens."""
+    """Automata of credentials by kind, of long ordinary tokens, and of shorter ones."""
 
     secret: dict[str, FormatAutomaton]
     ordinary: FormatAutomaton | None
+    short: FormatAutomaton | None = None
 
     def log_ratio(self, token: str) -> float:
         """How much likelier the token is as its likeliest kind of credential than as ordinary."""
-        if not self.secret or not self.ordinary:
+        ordinary = (self.short or self.ordinary) if len(token) < LONG else (self.ordinary or self.short)
+        if not self.secret or not ordinary:
             return -math.inf
-        return max(a.log_likelihood(token) for a in self.secret.values()) \
-            - self.ordinary.log_likelihood(token, RARE)
+        likeliest = max(a.log_likelihood(token) for a in self.secret.values())
+        return likeliest - ordinary.log_likelihood(token, RARE) if likeliest > -math.inf else likeliest
+
+    def secrets_in(self, token: str) -> list[tuple[int, int]]:
+        """Start and end of the secrets in a token, the widest where they overlap."""
+        found: list[tuple[int, int]] = []
+        for start, end in candidates(token):
+            if all(end <= a or b <= start for a, b in found) \
+                    and self.log_ratio(token[start:end]) >= LEAST_LOG_RATIO * (end - start):
+                found.append((start, end))
+        return sorted(found)
 
 
 def _place(value: str) -> tuple[int, str]:
@@ -199,13 +230,14 @@ def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> SecretFormats:
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # the lowest hashes of each task hold the lowest of all, so only they are sent on
-        found: dict[str, set[str]] = {kind: set() for kind in (*KINDS, "")}
+        found: dict[str, set[str]] = {kind: set() for kind in (*KINDS, "long", "short")}
         for batch in batches:
             for text in batch["text"].to_pylist():
                 spans = pattern_spans(text)
                 for kind, _, _, value in spans:
                     found[kind].add(value)
-                found[""].update(value for _, _, value in other_tokens(text, spans))
+                for _, _, value in other_tokens(text, spans):
+                    found["long" if len(value) >= LONG else "short"].add(value)
             found = {kind: lowest(values) for kind, values in found.items()}
         rows = [(kind, *_place(value)) for kind, values in found.items() for value in values]
         kinds, places, values = zip(*rows) if rows else ((), (), ())
@@ -222,22 +254,22 @@ def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> SecretFormats:
     for kind, value in rows:
         found.setdefault(kind, []).append(value)
     automata = {kind: FormatAutomaton.infer(sorted(values)) for kind, values in found.items()}
-    ordinary = automata.pop("", None)
-    return SecretFormats(automata, ordinary)
+    ordinary, short = automata.pop("long", None), automata.pop("short", None)
+    return SecretFormats(automata, ordinary, short)
 
 
 class _Scanner:
-    """Finds all spans of a text; remembers the scores of recent tokens."""
+    """Finds all spans of a text; remembers the secrets in recent tokens."""
 
     def __init__(self, formats: SecretFormats):
-        self.log_ratio = lru_cache(1 << 16)(formats.log_ratio)
+        self.secrets_in = lru_cache(1 << 16)(formats.secrets_in)
 
     def spans(self, text: str | None) -> list[tuple[str, int, int]]:
         if not text:
             return []
         fixed = pattern_spans(text)
-        learned = [(LEARNED, start, end) for start, end, token in other_tokens(text, fixed)
-                   if self.log_ratio(token) >= LEAST_LOG_RATIO * len(token)]
+        learned = [(LEARNED, at + start, at + end) for at, _, token in other_tokens(text, fixed)
+                   for start, end in self.secrets_in(token)]
         found = [(kind, start, end) for kind, start, end, _ in fixed]
         return sorted(found + learned, key=lambda x: x[1]) if learned else found
 
