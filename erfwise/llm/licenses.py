@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Lines that name a copyright holder or reserve rights, as opposed to lines about the notice.
-_HOLDER_LINE = (r"(?m)^[^\p{L}\p{N}\n©(]*(?:copyright(?!\s+(?:notice|holder|owner|law|and)|\s*$)|\(c\)|©"
-                r"|all rights reserved)[^\n]*$")
+_HOLDER_LINE = (r"(?m)^[^\p{L}\p{N}\n©(]*(?:copyright(?![\p{L}\"”]|\s+(?:notice|holder|owner|licen[sc]e"
+                r"|(?:laws?|and|on)\b)|\s*$)|\(c\)|©|all rights reserved)[^\n]*$")
+#: The same where ``(c)`` can be a list item: only a year or the word makes it a holder's line.
+_HOLDER_LINE_BY_LISTS = _HOLDER_LINE.replace(r"\(c\)", r"\(c\)(?=\s*(?:copyright|[\[<{]?(?:\d|year|yyyy)))")
 #: Spellings that mean the same in a licence: British, then American.
 EQUIVALENT = {"licence": "license", "acknowledgement": "acknowledgment", "analogue": "analog",
               "authoris": "authoriz", "favour": "favor", "fulfil ": "fulfill ", "judgement": "judgment",
@@ -24,7 +26,9 @@ EQUIVALENT = {"licence": "license", "acknowledgement": "acknowledgment", "analog
 
 def canonical(text: str | Column) -> Column:
     """Canonical form of whole texts: null for null, empty if nothing is left."""
-    out = F.regexp_replace(F.lower(text), _HOLDER_LINE, " ")
+    out = F.lower(text)
+    out = F.when(F.contains(out, F.lit("(b)")), F.regexp_replace(out, _HOLDER_LINE_BY_LISTS, " ")) \
+        .otherwise(F.regexp_replace(out, _HOLDER_LINE, " "))
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for spelling, same in EQUIVALENT.items():
         out = F.replace(out, F.lit(spelling), F.lit(same))
@@ -32,9 +36,9 @@ def canonical(text: str | Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Texts of common short licences, ``license_id, text``, from the files in this package."""
+    """Texts of common licences, ``license_id, text``, from the files in this package."""
     files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
-    return spark.createDataFrame([(f.stem, f.read_text()) for f in files],
+    return spark.createDataFrame([(f.stem, f.read_text("utf-8")) for f in files],
                                  "license_id string, text string")
 
 

@@ -64,3 +64,19 @@ def test_licences_are_recognised_in_other_dress(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("license_id", F.lit("other"))
     found = {r.doc_id: r.license_id for r in licenses.document_licenses(docs, known).collect()}
     assert found == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None, 6: "ISC", None: None}
+
+
+def test_long_licences_are_recognised_and_list_items_count(spark):
+    known = licenses.known_licenses(spark)
+    texts = {r.license_id: r.text for r in known.collect()}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1",
+            "MPL-2.0"} < set(texts)
+    names = sorted(texts)
+    apache = texts["Apache-2.0"]
+    item = next(line for line in apache.splitlines() if line.strip().startswith("(c) You must"))
+    rows = [(i, texts[name].upper().replace("\n", "  \r\n ")) for i, name in enumerate(names)]
+    rows += [(100, apache.replace(item, "")), (101, apache.replace("\n      (c) You must", " (c) You must")),
+             (102, "(c) 2020 Ann Example\n" + apache)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in licenses.document_licenses(docs, known).collect()}
+    assert found == dict(enumerate(names)) | {100: None, 101: "Apache-2.0", 102: "Apache-2.0"}
