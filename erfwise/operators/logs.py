@@ -177,10 +177,9 @@ def incident_counts(lines: DataFrame) -> DataFrame:
         "FILE_SYSTEM": any_of(INCIDENT_PATTERNS["FILE_SYSTEM"]),
         "JOB_FAILURE": F.col("message") == F.lit(JOB_FAILED),
     }
-    any_category = reduce(or_, (F.coalesce(cond, F.lit(False)) for cond in conditions.values()))
-    records = json_records(lines, any_category, columns=["message", "error", "exception", "issue"])
-    totals = records.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
-                           for name, cond in conditions.items()])
+    met = {name: F.coalesce(cond, F.lit(False)) for name, cond in conditions.items()}
+    records = json_records(lines, reduce(or_, met.values()), met)
+    totals = records.agg(*(F.count_if(name).alias(name) for name in met))
     stacked = F.explode(F.array(*[
         F.struct(F.lit(name).alias("category"), F.col(name).alias("incident_count"))
         for name in conditions]))

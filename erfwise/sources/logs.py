@@ -67,32 +67,53 @@ def iso_utc_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
 
 
+#: The parser gives a number, truth value, object or list in a text field as text that looks like this.
+_MAYBE_NO_TEXT = r"^(?:[-0-9{\[]|(?:true|false)$)"
+
+
+def _parsed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line as ``raw`` with its record as a struct ``_p``, not checked yet.
+
+    ``explode`` keeps the struct a value of its own.  Filters on its fields would
+    otherwise be moved below, and each of them would parse the line again.
+    """
+    record = F.from_json("value", _JSON_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT,
+                                                 "allowSingleQuotes": "false"})
+    return lines.select(*LINE_KEY, *keep, F.col("value").alias("raw"), F.explode(F.array(record)).alias("_p"))
+
+
+def _fields(record: str, raw: Column | None = None) -> list[Column]:
+    """The known fields of a record; given ``raw``, text fields are null where the line has another type.
+
+    No other type looks like a timestamp.
+    """
+    def field(name: str, kind: T.DataType) -> Column:
+        value = F.col(f"{record}.{name}")
+        if raw is None or not isinstance(kind, T.StringType):
+            return value
+        given = F.try_variant_get(F.try_parse_json(raw), f"$.{name}", "variant")
+        return F.when(~value.rlike(_MAYBE_NO_TEXT) | (F.schema_of_variant(given) == "STRING"), value)
+
+    return [iso_utc_timestamp(F.col(f"{record}.timestamp")).alias("timestamp"),
+            *(field(name, kind).alias(name) for name, kind in RECORD_FIELDS)]
+
+
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every delivered line with its parsed fields (no de-duplication).
 
     Fields of the wrong JSON type are null; unknown fields are ignored; a line
-    that is not a JSON object has only ``raw`` and ``is_json`` filled.  Each
-    line is parsed once: the parsed struct is its own projection, and the full
-    validity check runs only for the rare lines the parser flags.  Columns named
+    that is not a JSON object has only ``raw`` and ``is_json`` filled.  Columns named
     in ``keep`` are carried through unchanged.
     """
-    parsed = lines.select("log_file", "byte_offset", *keep, F.col("value").alias("raw"),
-                          F.from_json(F.col("value"), _JSON_SCHEMA,
-                                      {"columnNameOfCorruptRecord": _CORRUPT,
-                                       "allowSingleQuotes": "false"}).alias("_p"))
     valid = _is_object(F.col("raw"), F.col(f"_p.{_CORRUPT}").isNotNull())
-    flagged = parsed.select("log_file", "byte_offset", *keep, "raw", valid.alias("is_json"), "_p")
-    kept = flagged.select("log_file", "byte_offset", *keep, "raw", "is_json",
-                          F.when(F.col("is_json"), F.col("_p")).alias("_r"))
-    return kept.select(
-        "log_file", "byte_offset", *keep, "raw", "is_json",
-        iso_utc_timestamp(F.col("_r.timestamp")).alias("timestamp"),
-        *[F.col(f"_r.{name}").alias(name) for name, _ in RECORD_FIELDS])
+    flagged = _parsed(lines, keep).select(*LINE_KEY, *keep, "raw", valid.alias("is_json"), "_p")
+    kept = flagged.withColumn("_r", F.when(F.col("is_json"), F.col("_p")))
+    return kept.select(*LINE_KEY, *keep, "raw", "is_json", *_fields("_r", F.col("raw")))
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per ``(log_file, byte_offset)``; re-delivered copies are identical."""
-    return df.dropDuplicates(list(LINE_KEY))
+    """Each delivered line once: re-delivered copies are identical, so equal rows are one."""
+    return df.distinct()
 
 
 def log_records(lines: DataFrame) -> DataFrame:
@@ -111,18 +132,30 @@ def is_parsed(df: DataFrame) -> bool:
 
 
 def json_records(lines: DataFrame, condition: Column | None = None,
-                 columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+                 columns: dict[str, Column] | tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Distinct JSON records, optionally filtered and projected before the shuffle.
 
+    ``columns`` are names, or names with what to compute under them.
+
     ``lines`` is either delivered raw lines, which are parsed and de-duplicated
     here, or the stored parsed log table (see :func:`log_records`), which is
     only filtered and projected: on that table the filters reach the Parquet
     scan and no shuffle is needed.
+
+    The ``condition`` must not hold where the fields it names are null.  On raw lines it
+    is tested first, and only what it keeps is proved to be a JSON object.
     """
-    parsed = lines if is_parsed(lines) else parse_lines(lines)
-    parsed = parsed.where(F.col("is_json"))
+    if is_parsed(lines):
+        records = lines.where(F.col("is_json"))
+    else:
+        records = _parsed(lines)
+        if condition is not None:
+            records = records.select("*", *_fields("_p")).where(condition).select(*LINE_KEY, "raw", "_p")
+        records = (records.where(_is_object(F.col("raw"), F.col(f"_p.{_CORRUPT}").isNotNull()))
+                   .select(*LINE_KEY, "raw", F.lit(True).alias("is_json"), *_fields("_p", F.col("raw"))))
     if condition is not None:
-        parsed = parsed.where(condition)
+        records = records.where(condition)
     if columns is not None:
-        parsed = parsed.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY])
-    return parsed if is_parsed(lines) else distinct_lines(parsed)
+        computed = columns if isinstance(columns, dict) else {c: F.col(c) for c in columns if c not in LINE_KEY}
+        records = records.select(*LINE_KEY, *(column.alias(name) for name, column in computed.items()))
+    return records if is_parsed(lines) else distinct_lines(records)

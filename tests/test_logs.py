@@ -6,8 +6,11 @@ import datetime as dt
 import json
 import random
 
+from pyspark.sql import functions as F
+
+from erfwise import jobs
 from erfwise.operators import logs, runs
-from erfwise.sources.logs import log_records
+from erfwise.sources.logs import json_records, log_records
 
 LINES_DDL = "line_id bigint, log_file string, byte_offset bigint, arrived_at timestamp, value string"
 ARRIVED = dt.datetime(2024, 8, 1)
@@ -136,3 +139,25 @@ def test_parsed_table_queries_push_filters_into_the_scan(spark, odd_tables, scra
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(level,ERROR)" in plan
     assert "Exchange" not in plan
+
+
+def test_fields_of_another_type_are_null(spark):
+    """Made-up records whose text fields hold numbers, objects, lists or booleans."""
+    values = ['{"message": 5, "level": "ERROR"}', '{"message": {"a": "ETL Job Failed"}, "level": true}',
+              '{"message": "x \\"error\\": 5", "error": "5"}', '{"error" :\t["a"], "message": null, "row_count": "7"}',
+              '{"context": {"message": 1}, "message": "kept", "timestamp": 20240801}', '[{"message": "no"}]']
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)],
+                                  "log_file string, byte_offset long, value string")
+    expected = [(True, None, "ERROR", None), (True, None, None, None), (True, 'x "error": 5', None, "5"),
+                (True, None, None, None), (True, "kept", None, None), (False, None, None, None)]
+    found = log_records(lines).orderBy("byte_offset").collect()
+    assert [(r.is_json, r.message, r.level, r.error) for r in found] == expected
+    assert found[3].row_count is None and found[4].timestamp is None
+    records = json_records(lines, F.col("message").contains("ETL") | F.col("message").contains("kept"))
+    assert [r.message for r in records.collect()] == ["kept"]
+
+
+def test_each_line_is_parsed_once(spark, small_tables):
+    """A filter on a record's field is not moved below the parser, which it would repeat."""
+    plan = jobs.logs_at_level(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField") == 1
