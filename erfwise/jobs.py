@@ -231,6 +231,15 @@ def silver_csv_export(spark, folder):
                                         "market_data": sales_dest}, f"{work}/export")
 
 
+def export_sync_round_trip(spark, folder):
+    work = run_folder(spark, "sync_round_trip")
+    use_utc(spark)
+    tables = {name: f"{work}/{name}" for name in export.SYNCED}
+    etl.load_leases(spark, table_path(folder, "lease_documents"), tables["compliance_report"], grain="document")
+    etl.load_sales(spark, table_path(folder, "property_sales"), tables["market_analytics"])
+    return export.sync_round_trip(spark, tables, f"{work}/sync")
+
+
 def guarded_landing_ingest(spark, folder):
     return ingest.guarded_ingest(spark, _t(spark, folder, "lake_files"),
                                  _t(spark, folder, "landing_csv_lines"),

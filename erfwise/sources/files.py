@@ -6,10 +6,17 @@ on either.  Per-file metadata comes from the scan's hidden ``_metadata`` column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from erfwise.sources.growing_text import open_folder
+
 
 def read_lease_files(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
     """One row per text file: ``source_file``, ``document_body`` (whole text), ``landed_at``.
@@ -53,29 +60,43 @@ SALES_CSV = ("sale_id string, date date, region string, suburb string, property_
 
 
 def read_sales_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw sales CSV files as sales rows, with the file they come from and when it landed."""
-    return read_csv_text(spark, path, StructType.fromDDL(SALES_CSV)).select(
+    """Raw sales CSV files as sales rows, with the file they come from and when it landed.
+
+    Quoted fields may hold commas, doubled quotes and line breaks.
+    """
+    return read_csv_text(spark, path, StructType.fromDDL(SALES_CSV), multiLine=True, escape='"',
+                         recursiveFileLookup=True).select(
         "*", F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
+def path_below(file_path: Column, folder: str) -> Column:
+    """A scanned file's path (``_metadata.file_path``, which is encoded as an address) from ``folder`` on."""
+    plain = re.sub(r"^\w+:(//[^/]*)?(?=/)", "", folder.rstrip("/"))
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"(?s)\A.*?\Q" + re.sub("/+", "/", plain) + r"/\E", "")
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A listing of every file under ``folder``: ``path``, ``length``, ``modified_at``.
 
-    Uses the Hadoop file-system API (any supported scheme), as Spark's own file
-    index does, so zero-byte files and ``_SUCCESS`` markers are listed too.  The
-    listing is built on the driver; for very large lakes read a storage
-    inventory table (such as ``lake_files``) instead.
+    Zero-byte files and ``_SUCCESS`` markers are listed too.  The driver only names the
+    sub-folders; tasks list what is in them.  A missing folder is an error.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = fs.listFiles(root, True)
-    rows = []
-    while entries.hasNext():
-        status = entries.next()
-        rows.append((status.getPath().toString(), int(status.getLen()),
-                     int(status.getModificationTime())))
-    listing = spark.createDataFrame(rows, "path string, length bigint, modified_ms bigint")
-    return listing.select("path", "length",
-                          F.timestamp_millis("modified_ms").alias("modified_at"))
+    system, root = open_folder(folder)
+    parts = [(info.path[len(root):], True) for info in system.get_file_info(fs.FileSelector(root))
+             if not info.is_file]
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(folder)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            found = [info for info in system.get_file_info(fs.FileSelector(root + row["part"], recursive=row["deep"]))
+                     if info.is_file]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([folder.rstrip("/") + info.path[len(root):] for info in found], pa.string()),
+                 pa.array([info.size for info in found], pa.int64()),
+                 pa.array([info.mtime for info in found], pa.timestamp("us", "UTC"))],
+                ["path", "length", "modified_at"])
+
+    tasks = spark.createDataFrame([("", False), *parts], "part string, deep boolean").repartition(len(parts) + 1)
+    return tasks.mapInArrow(list_files, "path string, length long, modified_at timestamp")

@@ -4,8 +4,10 @@ registration, the landing gate and the sales history."""
 from __future__ import annotations
 
 import datetime as dt
+import csv
 import io
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -271,3 +273,29 @@ def test_etl_job_logs_start_each_step_and_end(spark, small_tables, scratch):
     assert messages[0] == "ETL Job Starting" and messages[-1] == "ETL Job Completed Successfully"
     assert len(messages) == 4 and all(r["component"] == "BatchETL" for r in records)
     assert records[1]["row_count"] == result.collect()[0].rows_out
+
+
+def test_single_csv_file_has_one_header(spark, scratch):
+    # Invented values: line breaks and quotes across many parts, an awkward column name.
+    df = spark.range(500).selectExpr("id", "concat('a, \"', id, '\n') as `say \"x\"`").repartition(7)
+    for _ in range(2):  # a second export replaces the first
+        export.write_csv(df, f"{scratch}/out/all.csv", single_file=True)
+    with open(f"{scratch}/out/all.csv", newline="") as written:
+        header, *rows = csv.reader(written)
+    assert header == ["id", 'say "x"'] and sorted(rows) == sorted([str(i), f'a, "{i}\n'] for i in range(500))
+    assert os.listdir(f"{scratch}/out") == ["all.csv"]
+
+
+def test_round_trip_notices_a_difference(spark, scratch, monkeypatch):
+    src = f"{scratch}/raw"
+    _sales(spark, [_sale(i, region=r) for i, r in enumerate(["", None, "North", " North"])]).write.parquet(src)
+    etl.load_sales(spark, src, f"{scratch}/silver", log=JobLog("t", io.StringIO()))
+    sync = lambda: export.sync_round_trip(spark, {"market_analytics": f"{scratch}/silver"}, f"{scratch}/sync",
+                                          JobLog("t", io.StringIO()))
+    assert {r.group_value for r in sync().collect()} == {"", None, "North", " North"}
+    before = storage_plans.read_table_at(spark, f"{scratch}/silver").count()
+    assert before == 4
+    monkeypatch.setitem(export.CSV_OPTIONS, "ignoreLeadingWhiteSpace", "true")
+    with pytest.raises(ValueError, match="does not hold"):
+        sync()
+    assert storage_plans.read_table_at(spark, f"{scratch}/silver").count() == before
