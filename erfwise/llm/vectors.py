@@ -4,8 +4,8 @@ Each dimension is a list of the candidates sorted by value.  For a query, lists
 with a positive weight are read from the top and the others from the bottom.
 What was read so far, with the last value read as a limit for everything below
 it, gives every candidate a lower and an upper bound on its score.  Candidates
-whose upper bound is under the k-th best lower bound are out; the lists are read
-on only for the rest, whose scores the full reading then settles.
+whose upper bound is under the k-th best lower bound are out.  The lists are read on
+for the rest until no candidate too many is left, and only their scores are settled.
 
 Queries and candidates meet in blocks, one pair of blocks to a task.
 """
@@ -21,8 +21,9 @@ TOP = 5
 #: Candidates and queries in one block.
 CANDIDATES_AT_ONCE = 8192
 QUERIES_AT_ONCE = 1024
-#: Shares of the sorted lists after which bounds are compared.
-DEPTHS = (0.5, 0.8)
+#: Shares of the sorted lists after which bounds are compared.  Before most of every list
+#: is read, vectors of many small components hardly differ in their bounds.
+DEPTHS = (0.8, 0.9, 0.95, 0.98)
 
 
 def top_scores(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray,
@@ -37,28 +38,32 @@ def top_scores(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray,
     # the smallest type in which every sum of products is exact
     kind = np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else object
     q, c = queries.astype(kind), candidates.astype(kind)
-    up, down = np.maximum(q, 0).T, np.minimum(q, 0).T
-    rows, live = np.arange(len(c)), ~own
+    live = ~own
+    ordered = np.sort(c, axis=0) if kind is not object else c
+
+    def bounds(rows: np.ndarray, weights: np.ndarray, depth: float) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest score of ``rows`` for ``weights`` once that share of the lists is read."""
+        read = int(depth * (len(c) - 1))
+        top, bottom = ordered[len(c) - 1 - read], ordered[read]
+        up, down = np.maximum(weights, 0), np.minimum(weights, 0)
+        lower = np.where(rows >= top, rows, ordered[0]) @ up + np.where(rows <= bottom, rows, ordered[-1]) @ down
+        return lower, np.maximum(rows, top) @ up + np.minimum(rows, bottom) @ down
+
     if kind is not object and len(c) > k:
-        ordered = np.sort(c, axis=0)
-        for depth in DEPTHS:
-            read = int(depth * (len(c) - 1))
-            top, bottom = ordered[len(c) - 1 - read], ordered[read]
-            part = c[rows]
-            upper = np.maximum(part, top) @ up + np.minimum(part, bottom) @ down
-            lower = np.where(part >= top, part, ordered[0]) @ up \
-                + np.where(part <= bottom, part, ordered[-1]) @ down
-            lower[~live[rows]] = -np.inf
-            if len(rows) > k:
-                live[rows] &= upper >= np.partition(lower, len(rows) - k, axis=0)[len(rows) - k]
-            rows = rows[live[rows].any(axis=1)]
+        lower, upper = bounds(c, q.T, DEPTHS[0])
+        lower[own] = -np.inf
+        live &= upper >= np.partition(lower, len(c) - k, axis=0)[len(c) - k]
     out = []
-    scores = c[rows] @ q.T
-    for i in range(len(q)):
-        there = np.flatnonzero(live[rows, i])
-        own_scores = scores[there, i].astype(np.int64 if kind is not object else object)
-        best = np.argsort(-own_scores, kind="stable")[:k]
-        out += [(i, rows[there[j]], own_scores[j]) for j in best]
+    for i, weights in enumerate(q):
+        there = np.flatnonzero(live[:, i])
+        for depth in DEPTHS[1:] if kind is not object else ():
+            if len(there) <= k:
+                break
+            lower, upper = bounds(c[there], weights, depth)
+            there = there[upper >= np.partition(lower, len(there) - k)[len(there) - k]]
+        scores = (c[there] @ weights).astype(np.int64 if kind is not object else object)
+        best = np.argsort(-scores, kind="stable")[:k]
+        out += [(i, there[j], scores[j]) for j in best]
     found = np.array(out, dtype=np.int64).reshape(-1, 3)
     return found[:, 0], found[:, 1], found[:, 2]
 
