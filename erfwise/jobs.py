@@ -27,13 +27,6 @@ from erfwise.session import run_folder, use_utc
 from erfwise.sources.logs import log_records
 from erfwise.sources.tables import INPUT_TABLES, read_table, table_path
 
-SILVER_SALES_SCHEMA = T.StructType([
-    T.StructField("sale_id", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("suburb", T.StringType()), T.StructField("property_type", T.StringType()),
-    T.StructField("price_zar", T.LongType()), T.StructField("sq_meters", T.IntegerType()),
-    T.StructField("source_file", T.StringType()), T.StructField("landed_at", T.TimestampType()),
-    T.StructField("price_per_sqm", T.DoubleType()), T.StructField("is_luxury", T.BooleanType()),
-    T.StructField("region", T.StringType())])
 SILVER_SALES_COLUMNS = SALES_COLUMNS + ("price_per_sqm", "is_luxury")
 
 
@@ -64,7 +57,7 @@ def region_counts(spark, folder):
     """Region counts read from the written cleaned table (a post-load check)."""
     dest = run_folder(spark, "market_analytics")
     etl.load_sales(spark, table_path(folder, "property_sales"), dest)
-    return reports.region_counts(read_table_at(spark, dest, SILVER_SALES_SCHEMA))
+    return reports.region_counts(read_table_at(spark, dest, etl.SALES_TABLE))
 
 
 def price_distribution(spark, folder):
@@ -84,13 +77,13 @@ def region_price_quantiles(spark, folder):
 def sales_silver_load(spark, folder):
     dest = run_folder(spark, "market_analytics")
     etl.load_sales(spark, table_path(folder, "property_sales"), dest)
-    return read_table_at(spark, dest, SILVER_SALES_SCHEMA, columns=SILVER_SALES_COLUMNS)
+    return read_table_at(spark, dest, etl.SALES_TABLE, columns=SILVER_SALES_COLUMNS)
 
 
 def catalog_sales_load(spark, folder):
     dest = run_folder(spark, "market_analytics_catalog")
     catalog.load_sales_catalog(spark, _t(spark, folder, "property_sales"), dest)
-    return read_table_at(spark, dest, SILVER_SALES_SCHEMA, columns=SILVER_SALES_COLUMNS)
+    return read_table_at(spark, dest, etl.SALES_TABLE, columns=SILVER_SALES_COLUMNS)
 
 
 def sales_rejected_rows(spark, folder):
@@ -124,8 +117,9 @@ def table_row_counts(spark, folder):
 def sales_snapshot_append(spark, folder):
     dest = run_folder(spark, "sales_history")
     history.write_sales_history(_t(spark, folder, "property_sales"), dest)
-    hist = spark.read.parquet(dest)
-    return hist.select("snapshot_id", "snapshot_ts", *SILVER_SALES_COLUMNS)
+    tagged = T.StructType([*etl.SALES_TABLE.fields, T.StructField("snapshot_ts", T.TimestampType()),
+                           T.StructField("snapshot_id", T.IntegerType())])
+    return read_table_at(spark, dest, tagged, columns=("snapshot_id", "snapshot_ts", *SILVER_SALES_COLUMNS))
 
 
 _SNAPSHOT_VIEW = ("snapshot_id", "snapshot_ts", "sale_id", "region", "price_zar", "sq_meters",
@@ -189,13 +183,13 @@ def lease_compliance_by_month(spark, folder):
 def lease_compliance_lines(spark, folder):
     dest = run_folder(spark, "compliance_report_lines")
     etl.load_leases(spark, table_path(folder, "lease_documents"), dest, grain="line")
-    return spark.read.parquet(dest)
+    return read_table_at(spark, dest, etl.LEASE_TABLE, columns=("document_body", "source_file", *etl.LEASE_TABLE.names[2:]))
 
 
 def lease_compliance_documents(spark, folder):
     dest = run_folder(spark, "compliance_report")
     etl.load_leases(spark, table_path(folder, "lease_documents"), dest, grain="document")
-    return spark.read.parquet(dest)
+    return read_table_at(spark, dest, etl.LEASE_TABLE)
 
 
 def catalog_contracts_load(spark, folder):

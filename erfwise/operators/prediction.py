@@ -62,7 +62,9 @@ def train_price_model(raw: DataFrame, holdout_pct: int = 20, seed: int = 7,
     norm_suburb = F.coalesce(F.initcap(F.trim(F.col("suburb"))), F.lit("Unknown"))
     suburb_rates = train.groupBy(norm_suburb.alias("_suburb")).agg(
         F.percentile_approx("price_per_sqm", 0.5, 1000).alias("_rate"))
-    fallback = train.agg(F.percentile_approx("price_per_sqm", 0.5, 1000)).first()[0] or 1.0
+    fallback = train.agg(F.percentile_approx("price_per_sqm", 0.5, 1000)).first()[0]
+    if not fallback:
+        raise ValueError("there are no plausible sales to learn prices from")
 
     stages = [
         StringIndexer(inputCols=["_region", "_type"], outputCols=["_region_i", "_type_i"],

@@ -39,6 +39,9 @@ def load_sales_catalog(spark: SparkSession, raw: DataFrame, dest: str,
     written partitioned by region and registered as ``table_name``."""
     log = log or JobLog("CatalogLoad")
     replace_table(enrich_sales(raw, area=area), dest, partition_by=("region",))
+    if raw.isEmpty():
+        log.warning("No sales to register; a partitioned table without rows has no columns", path=dest)
+        return list_tables(spark)
     register_table(spark, table_name, dest, partitioned=True)
     tables = [r["tableName"] for r in list_tables(spark).collect()]
     log.info("Registered tables", status=",".join(sorted(tables)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from erfwise.operators import reports
-from erfwise.plans.etl import load_leases, load_sales
+from erfwise.plans.etl import LEASE_TABLE, SALES_TABLE, load_leases, load_sales
 from erfwise.plans.joblog import JobLog
 from erfwise.plans.storage import read_table_at, replace_table
 
@@ -36,7 +36,8 @@ def run_report_suite(spark: SparkSession, leases_source: str, sales_source: str,
     leases_dest, sales_dest = f"{work}/silver/compliance_report", f"{work}/silver/market_analytics"
     load_leases(spark, leases_source, leases_dest, grain="document", log=log)
     load_sales(spark, sales_source, sales_dest, log=log)
-    leases_silver, sales_silver = read_table_at(spark, leases_dest), read_table_at(spark, sales_dest)
+    leases_silver = read_table_at(spark, leases_dest, LEASE_TABLE)
+    sales_silver = read_table_at(spark, sales_dest, SALES_TABLE)
     # The three sales aggregates share one scan: their rollup is stored once and
     # the reports are read from it.
     rollup_dest = f"{work}/gold/sales_rollup"

@@ -67,8 +67,12 @@ def read_table_at(spark: SparkSession, path: str, schema: StructType | None = No
     """Read a table written by :func:`replace_table`, columns in ``columns`` order.
 
     Columns that only name folders are left out.  With a ``schema`` the partition
-    values are read as declared types (no type inference from folder names).
+    values are read as declared types (no type inference from folder names), and a
+    table that was never written, as when there was nothing to load, is empty.
     """
+    if schema is not None and not path_exists(spark, path):
+        df = spark.createDataFrame([], schema)
+        return df.select(*columns) if columns else df
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)

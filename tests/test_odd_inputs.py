@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from erfwise import jobs
 from erfwise.functions.csvtext import csv_fields
 from erfwise.functions.text import split_lines
 from erfwise.operators import landing, leases, storage
@@ -63,3 +64,13 @@ def test_name_taken_by_an_unpartitioned_table(spark, scratch):
     register_table(spark, "taken_name", f"{scratch}/plain")
     register_table(spark, "taken_name", f"{scratch}/plain", partitioned=True)
     assert spark.table("taken_name").count() == 2
+
+
+@pytest.mark.parametrize("job", [jobs.region_counts, jobs.sales_silver_load, jobs.catalog_sales_load,
+                                 jobs.sales_snapshot_append, jobs.lease_compliance_lines,
+                                 jobs.lease_compliance_documents, jobs.export_sync_round_trip])
+def test_loads_of_empty_tables_are_empty(spark, small_tables, scratch, job):
+    for name in ("property_sales", "lease_documents"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").where("false").write.parquet(f"{scratch}/{name}.parquet")
+    assert job(spark, scratch).collect() == []
+    assert job(spark, scratch).columns == job(spark, small_tables).columns
