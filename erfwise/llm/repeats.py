@@ -121,20 +121,22 @@ def _ranked(ranges: DataFrame) -> DataFrame:
     ``repeated`` tells if the whole string is, too; ``open`` if the range is to be
     cut further.  That holds for ranges with a string of their own, and for one of
     each repeated string beside them, with which they may yet have a part in common.
+
+    One rank may hold a large part of all ranges.  Summaries of ranks are stored before
+    they are joined, so that Spark can split the ranges of such a rank over several tasks.
     """
-    ranks = (ranges.groupBy(F.col("near").alias("rank"))
-             .agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-             .where("n > 1"))
-    live = ranges.join(ranks, F.col("near") == F.col("rank"))
-    mixed_ranks = live.where("low <> high")
-    place = F.struct("doc_id", "key", "first")
-    wholes = (mixed_ranks.groupBy(F.col("near").alias("of"), F.col("whole").alias("string"))
-              .agg(F.count("*").alias("copies"), F.min(place).alias("kept")).where("copies > 1"))
-    settled = mixed_ranks.join(wholes, (F.col("near") == F.col("of"))
-                               & (F.col("whole") == F.col("string")), "left")
+    ranks = stored(ranges.groupBy(F.col("near").alias("rank"))
+                   .agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+                   .where("n > 1").select("rank", (F.col("low") == F.col("high")).alias("equal")), "shared-ranks")
     columns = ("doc_id", "key", "at", "first", "last")
-    return (live.where("low = high").select(*columns, F.lit(True).alias("repeated"),
-                                            F.lit(False).alias("open"))
+    live = stored(ranges.join(ranks, F.col("near") == F.col("rank")).select(*columns, "near", "whole", "equal"),
+                  "shared-ranges")
+    place = F.struct("doc_id", "key", "first")
+    others = live.where("not equal")
+    wholes = stored(others.groupBy(F.col("near").alias("of"), F.col("whole").alias("string"))
+                    .agg(F.count("*").alias("copies"), F.min(place).alias("kept")).where("copies > 1"), "strings")
+    settled = others.join(wholes, (F.col("near") == F.col("of")) & (F.col("whole") == F.col("string")), "left")
+    return (live.where("equal").select(*columns, F.lit(True).alias("repeated"), F.lit(False).alias("open"))
             .unionByName(settled.select(*columns, F.col("copies").isNotNull().alias("repeated"),
                                         (F.col("copies").isNull() | F.col("kept").eqNullSafe(place)).alias("open"))))
 
