@@ -15,3 +15,10 @@ def expected_sql(relative_path: str) -> str:
     package, _, filename = relative_path.rpartition("/")
     anchor = "erfwise" + ("." + package.replace("/", ".") if package else "")
     return resources.files(anchor).joinpath(filename).read_text(encoding="utf-8")
+
+
+def follow_up_sql() -> str:
+    """The list of failing leases, built on the SQL for a lease's status and its header fields."""
+    parts = {name: expected_sql(f"operators/{file}.sql").rstrip().rstrip(";") + "\n" for name, file in
+             (("three_state", "lease_status_three_state"), ("header_fields", "lease_header_fields"))}
+    return expected_sql("operators/lease_follow_up_list.sql").format(**parts)

@@ -171,6 +171,10 @@ def lease_duplicate_bodies(spark, folder):
     return leases.duplicate_bodies(_t(spark, folder, "lease_documents"))
 
 
+def lease_follow_up_list(spark, folder):
+    return leases.follow_up_list(_t(spark, folder, "lease_documents"))
+
+
 def lease_file_reconciliation(spark, folder):
     return leases.reconcile_files(_t(spark, folder, "lake_files"),
                                   _t(spark, folder, "lease_documents"))
@@ -348,6 +352,10 @@ def retention_report(spark, folder, as_of: str = "2025-02-01"):
                                     _t(spark, folder, "retention_rules"), as_of)
 
 
+def lifecycle_storage_by_day(spark, folder, as_of: str = "2025-02-01", quota: int = storage.DEFAULT_QUOTA_BYTES):
+    return storage.stored_by_day(_t(spark, folder, "lake_files"), _t(spark, folder, "retention_rules"), as_of, quota)
+
+
 def landing_csv_cells(spark, folder):
     return landing.csv_cells(_t(spark, folder, "landing_csv_lines"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erfwise.functions.compliance import (
-    ERROR_EMPTY, STANDARD_TERMS, TWO_TERMS, compliance_status, matches_terms, three_state_status)
+    COMPLIANT, ERROR_EMPTY, STANDARD_TERMS, TWO_TERMS, compliance_status, matches_terms, three_state_status)
 from erfwise.functions.text import iso_date, labelled_field, split_lines
 
 CONTRACTS_PREFIX = "raw/contracts/"
@@ -180,3 +180,27 @@ def landing_lag_by_month(leases: DataFrame, late_days: int = LATE_LEASE_DAYS) ->
         "month", "leases", "dated_leases",
         (rounded_mean(F.col("_lag_sum"), F.col("dated_leases")) / 100).alias("avg_lag_days"),
         "max_lag_days", "late_leases")
+
+
+def follow_up_list(leases: DataFrame) -> DataFrame:
+    """Every lease that fails the compliance check, what it lacks and whom to contact.
+
+    Files with the same text are one lease, named by the smallest path; each null or
+    empty file stands alone.  Each task first sums up its own copies, and only a digest of
+    the text is shuffled.
+    """
+    body = F.col("document_body")
+    lowered = F.lower(F.coalesce(body, F.lit("")))
+    empty = F.coalesce(body == "", F.lit(True))
+    failing = (leases.withColumn("compliance_status", three_state_status(body))
+               .where(F.col("compliance_status") != COMPLIANT))
+    found = header_fields(failing.withColumns({
+        "lacks_disclosure": ~lowered.contains("defect disclosure"),
+        "lacks_identity": ~(lowered.contains("fica") | lowered.contains("verification")),
+        "_lease": F.when(empty, F.col("source_file")).otherwise(F.sha2(body, 256)), "_empty": empty}),
+        keep=("landed_at", "compliance_status", "lacks_disclosure", "lacks_identity", "_lease", "_empty"))
+    facts = ("compliance_status", "landlord", "tenant", "property", "lacks_disclosure", "lacks_identity")
+    return (found.groupBy("_empty", "_lease").agg(
+        F.min("source_file").alias("source_file"), F.count(F.lit(1)).alias("copies"),
+        F.min("landed_at").alias("first_landed_at"), *(F.max(name).alias(name) for name in facts))
+        .select("source_file", "copies", "first_landed_at", *facts))

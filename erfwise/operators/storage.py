@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erfwise.functions.paths import is_folder, top_prefix
@@ -94,3 +94,47 @@ def retention_report(lake_files: DataFrame, rules: DataFrame,
               .otherwise(F.lit("KEEP")))
     return matched.select("path", rule_id.alias("rule_id"), age.cast("int").alias("age_days"),
                           action.alias("action"))
+
+
+#: Lifecycle rules that one store can have.
+MOST_RULES = 1000
+
+
+def stored_by_day(lake_files: DataFrame, rules: DataFrame, as_of: dt.date | str = "2025-02-01",
+                  quota: int = DEFAULT_QUOTA_BYTES) -> DataFrame:
+    """What would be stored on each day if the lifecycle rules had always run.
+
+    A file counts from the day of its last change until the earliest EXPIRE rule for its
+    path removes it; from the earliest TRANSITION rule on it lies in colder storage.  Every
+    file only adds its changes to the days on which they happen, so that the running sums
+    cover days, not files.  More than MOST_RULES rules are an error.
+    """
+    given = rules.select("prefix", "action", "after_days").where("after_days is not null").limit(MOST_RULES + 1).collect()
+    if len(given) > MOST_RULES:
+        raise ValueError(f"more than {MOST_RULES} lifecycle rules")
+
+    def earliest(action: str) -> Column:
+        days = [F.when(F.startswith("path", F.lit(r.prefix)), F.lit(r.after_days)) for r in given if r.action == action]
+        return F.date_add("day", F.least(*days, F.lit(None), F.lit(None)).cast("int"))
+
+    size = F.col("length")
+    files = (lake_files.where(~is_folder(F.col("path")) & (F.to_date("modified_at") <= F.lit(str(as_of)).cast("date")))
+             .select("path", "length", F.to_date("modified_at").alias("day"))
+             .withColumns({"gone": earliest("EXPIRE"), "cold": earliest("TRANSITION")}))
+    cools = F.col("cold").isNotNull() & (F.col("gone").isNull() | (F.col("cold") < F.col("gone")))
+
+    def change(day: str, files_: int, length: Column, cold: Column) -> Column:
+        return F.struct(F.col(day).alias("day"), F.lit(files_).alias("files"), length.alias("bytes"), cold.alias("cold"))
+
+    none = F.lit(0).cast("long")
+    changes = files.select(F.explode(F.array(
+        change("day", 1, size, none), F.when(cools, change("cold", 0, none, size)),
+        change("gone", -1, -size, F.when(cools, -size).otherwise(none)))).alias("c")).where("c.day is not null")
+    daily = changes.groupBy("c.day").agg(*(F.sum(f"c.{name}").alias(name) for name in ("files", "bytes", "cold")))
+    calendar = (files.agg(F.min("day").alias("first")).where("first is not null")
+                .select(F.explode(F.sequence("first", F.lit(str(as_of)).cast("date"))).alias("day")))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (calendar.join(daily, "day", "left")
+            .select("day", *(F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("bigint").alias(to) for name, to in
+                             (("files", "file_count"), ("bytes", "bytes"), ("cold", "cold_bytes"))))
+            .withColumn("over_quota", F.col("bytes") > quota))
