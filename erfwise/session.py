@@ -57,6 +57,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_keyed_state(spark: SparkSession) -> SparkSession:
+    """Choose the state store that streams with state of their own for each key need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    return spark
+
+
 def workspace(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints written by jobs.
 

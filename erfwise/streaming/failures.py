@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from erfwise.operators.runs import RUN_ENDS, RUN_START
+from erfwise.session import use_keyed_state
 from erfwise.sources.logs import parse_lines
 
 _FAILURE = ("log_name string, start_line long, end_line long, component string, started long, failed long, "
@@ -71,6 +72,7 @@ def failed_runs(lines: DataFrame) -> DataFrame:
     ERROR and CRITICAL records.  Only records that begin, end or trouble a run reach the
     state; of other lines just the places are needed, to count them.
     """
+    use_keyed_state(lines.sparkSession)
     parsed = parse_lines(lines)
     problem = F.coalesce(F.col("level").isin("ERROR", "CRITICAL"), F.lit(False))
     mark = F.coalesce(F.col("message").isin(RUN_START, *RUN_ENDS), F.lit(False))
