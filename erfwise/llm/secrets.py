@@ -4,7 +4,10 @@ Fixed patterns find assignments to secret-sounding names, access key ids and
 long hexadecimal strings.  The values they find are the labelled credentials
 from which one automaton per kind is inferred: a prefix tree of the values in
 which states are merged while their outgoing probabilities are statistically
-compatible.  Every other token of eight characters or more is then scored, whole and
+compatible.  The tree branches by class of character, letters and digits being one
+class and every other character its own, and each state keeps the probabilities of
+the characters themselves.  Random keys of one format so stay together in the tree,
+and the automaton learns their length and layout.  Every other token of eight characters or more is then scored, whole and
 without a name before ``=`` or punctuation at its edges: what is far likelier under a
 credential automaton than under the automaton of ordinary tokens is reported as
 ``learned``.
@@ -15,14 +18,15 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections import deque
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -44,6 +48,8 @@ SHORTEST, LONG = 8, 16
 
 #: Distinct values of each kind, and ordinary tokens, that the automata are inferred from at most.
 SAMPLE = 500
+#: Characters of the longest values that the automata are inferred from.
+LONGEST = 256
 #: Confidence parameter of the state compatibility test.
 ALPHA = 0.05
 #: How much likelier (natural log, for each character) a token must be as a credential than as
@@ -91,14 +97,19 @@ def candidates(token: str) -> Iterator[tuple[int, int]]:
                     yield begin, last
 
 
+def _kind_of(character: str) -> str:
+    return "a" if character.isalnum() else character
+
+
 @dataclass(eq=False)
 class _State:
-    """Strings that reach a state, strings that end in it, and what follows."""
+    """Strings that reach a state and end in it, their next characters, and the state that
+    each class of characters leads to."""
 
     seen: int = 0
     ended: int = 0
+    passed: Counter[str] = field(default_factory=Counter)
     next: dict[str, "_State"] = field(default_factory=dict)
-    passed: dict[str, int] = field(default_factory=dict)
 
 
 def _differ(a: int, n: int, b: int, m: int) -> bool:
@@ -107,16 +118,14 @@ def _differ(a: int, n: int, b: int, m: int) -> bool:
 
 
 def _compatible(a: _State, b: _State) -> bool:
+    """Whether ends and characters are as frequent after ``a`` as after ``b``, all the way on."""
     pairs = [(a, b)]
-    while pairs:
-        a, b = pairs.pop()
+    for a, b in pairs:  # grows while it is read
         if _differ(a.ended, a.seen, b.ended, b.seen):
             return False
-        for symbol in a.passed.keys() | b.passed.keys():
-            if _differ(a.passed.get(symbol, 0), a.seen, b.passed.get(symbol, 0), b.seen):
-                return False
-        pairs += [(a.next[s], b.next[s]) for s in a.next.keys() & b.next.keys()]
-    return True
+        pairs += [(a.next[kind], b.next[kind]) for kind in a.next.keys() & b.next.keys()]
+    return not any(_differ(a.passed[c], a.seen, b.passed[c], b.seen)
+                   for a, b in pairs for c in a.passed.keys() | b.passed.keys())
 
 
 def _fold(into: _State, tree: _State) -> None:
@@ -126,12 +135,12 @@ def _fold(into: _State, tree: _State) -> None:
         into, tree = pairs.pop()
         into.seen += tree.seen
         into.ended += tree.ended
-        for symbol, child in tree.next.items():
-            into.passed[symbol] = into.passed.get(symbol, 0) + tree.passed[symbol]
-            if symbol in into.next:
-                pairs.append((into.next[symbol], child))
+        into.passed.update(tree.passed)
+        for kind, child in tree.next.items():
+            if kind in into.next:
+                pairs.append((into.next[kind], child))
             else:
-                into.next[symbol] = child
+                into.next[kind] = child
 
 
 @dataclass
@@ -143,35 +152,37 @@ class FormatAutomaton:
 
     @classmethod
     def infer(cls, values: Iterable[str]) -> FormatAutomaton:
-        """Merge compatible states of the values' prefix tree, nearest the root first."""
+        """Merge compatible states of the values' prefix tree, nearest the root first.
+
+        A character that a state has not passed, but others of the automaton have, is
+        taken for one more string's share over all characters.
+        """
         root = _State()
         for value in values:
             state = root
             state.seen += 1
-            for symbol in value:
-                state.passed[symbol] = state.passed.get(symbol, 0) + 1
-                state = state.next.setdefault(symbol, _State())
+            for character in value:
+                state.passed[character] += 1
+                state = state.next.setdefault(_kind_of(character), _State())
                 state.seen += 1
             state.ended += 1
-        kept = [root]
-        waiting = deque((root, s) for s in sorted(root.next))
-        while waiting:
-            parent, symbol = waiting.popleft()
-            state = parent.next[symbol]
-            if any(state is k for k in kept):
-                continue
+        kept = {root: 0}
+        while True:
+            parent, kind = next(((k, c) for k in kept for c in sorted(k.next) if k.next[c] not in kept),
+                                (None, ""))
+            if parent is None:
+                break
+            state = parent.next[kind]
             same = next((k for k in kept if _compatible(k, state)), None)
             if same is None:
-                kept.append(state)
-                waiting.extend((state, s) for s in sorted(state.next))
+                kept[state] = len(kept)
             else:
-                parent.next[symbol] = same
+                parent.next[kind] = same
                 _fold(same, state)
-                waiting.extend((k, s) for k in kept for s in sorted(k.next)
-                               if not any(k.next[s] is x for x in kept) and (k, s) not in waiting)
-        number = {id(k): i for i, k in enumerate(kept)}
-        moves = [{s: (number[id(k.next[s])], math.log(k.passed[s] / k.seen)) for s in k.next}
-                 for k in kept]
+        characters = sorted({c for k in kept for c in k.passed})
+        moves = [{c: (kept[k.next[_kind_of(c)]],
+                      math.log((k.passed[c] + 1 / len(characters)) / (k.seen + 1)))
+                  for c in characters if _kind_of(c) in k.next} for k in kept]
         return cls(moves, [math.log(k.ended / k.seen) if k.ended else -math.inf for k in kept])
 
     def log_likelihood(self, token: str, unseen: float = -math.inf) -> float:
@@ -223,7 +234,8 @@ def _place(value: str) -> tuple[int, str]:
 def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> SecretFormats:
     """Infer automata from the credentials and ordinary tokens in ``docs.text``.
 
-    At most ``sample`` distinct values of each kind are used, chosen by hash.
+    At most ``sample`` distinct values of each kind are used, chosen by hash; values of
+    more than ``LONGEST`` characters teach nothing.
     """
     def lowest(values: set[str]) -> set[str]:
         return set(heapq.nsmallest(sample, values, key=_place))
@@ -238,21 +250,31 @@ def learn_formats(docs: DataFrame, sample: int = SAMPLE) -> SecretFormats:
                     found[kind].add(value)
                 for _, _, value in other_tokens(text, spans):
                     found["long" if len(value) >= LONG else "short"].add(value)
-            found = {kind: lowest(values) for kind, values in found.items()}
+            found = {kind: lowest({v for v in values if len(v) <= LONGEST}) for kind, values in found.items()}
         rows = [(kind, *_place(value)) for kind, values in found.items() for value in values]
         kinds, places, values = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_pydict({"kind": pa.array(kinds, pa.string()),
                                           "place": pa.array(places, pa.int64()),
                                           "value": pa.array(values, pa.string())})
 
-    in_kind = Window.partitionBy("kind").orderBy("place", "value")
-    rows = (docs.where("text is not null").select("text")
-            .mapInArrow(tokens, "kind string, place long, value string").distinct()
-            .withColumn("n", F.row_number().over(in_kind)).where(F.col("n") <= sample)
-            .select("kind", "value").collect())
-    found: dict[str, list[str]] = {}
-    for kind, value in rows:
-        found.setdefault(kind, []).append(value)
+    values = (docs.where("text is not null").select("text")
+              .mapInArrow(tokens, "kind string, place long, value string").distinct()
+              .withColumn("bits", F.length(F.bin("place"))).persist())
+    try:
+        # places are spread evenly, so the fewest bits that hold a sample hold about two at most
+        size, enough = Counter(), {}
+        for kind, bits, n in sorted(values.groupBy("kind", "bits").count().collect()):
+            if size[kind] < sample:
+                size[kind] += n
+                enough[kind] = bits
+        found: dict[str, set[str]] = {kind: set() for kind in enough}
+        within = reduce(or_, ((F.col("kind") == kind) & (F.col("bits") <= bits)
+                              for kind, bits in enough.items()), F.lit(False))
+        for kind, value in values.where(within).select("kind", "value").collect():
+            found[kind].add(value)
+    finally:
+        values.unpersist()
+    found = {kind: lowest(of_kind) for kind, of_kind in found.items()}
     automata = {kind: FormatAutomaton.infer(sorted(values)) for kind, values in found.items()}
     ordinary, short = automata.pop("long", None), automata.pop("short", None)
     return SecretFormats(automata, ordinary, short)
