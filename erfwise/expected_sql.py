@@ -22,3 +22,9 @@ def follow_up_sql() -> str:
     parts = {name: expected_sql(f"operators/{file}.sql").rstrip().rstrip(";") + "\n" for name, file in
              (("three_state", "lease_status_three_state"), ("header_fields", "lease_header_fields"))}
     return expected_sql("operators/lease_follow_up_list.sql").format(**parts)
+
+
+def step_times_sql() -> str:
+    """Times of run steps, built on the SQL for the parsed log table."""
+    return expected_sql("operators/run_step_times.sql").replace(
+        "({log_records})", f"({expected_sql('operators/log_records.sql').rstrip().rstrip(';')})")

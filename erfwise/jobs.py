@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erfwise.functions.pricing import SALES_COLUMNS
-from erfwise.operators import (anomalies, landing, leases, logs, quality, reports, runs,
-                               sales, snapshots, storage)
+from erfwise.operators import (anomalies, landing, leases, logs, quality, reports, revisions,
+                               run_steps, runs, sales, snapshots, storage)
 from erfwise.operators.prediction import train_price_model
 from erfwise.plans import catalog, etl, export, history, ingest, refresh
 from erfwise.plans import reports as suite
 from erfwise.plans.storage import read_table_at
-from erfwise.session import run_folder, use_utc
+from erfwise.session import run_folder, stored, use_utc
 from erfwise.sources.logs import log_records
 from erfwise.sources.tables import INPUT_TABLES, read_table, table_path
 
@@ -436,3 +436,12 @@ def lease_clause_variants(spark, folder):
 
 def sales_file_lineage(spark, folder):
     return sales.file_lineage(_t(spark, folder, "property_sales"))
+
+
+def run_step_times(spark, folder):
+    """Store the trace of all run steps and sum it up."""
+    return run_steps.step_times(stored(run_steps.run_steps(_lines(spark, folder)), "run-trace"))
+
+
+def sales_report_revisions(spark, folder):
+    return revisions.report_revisions(_t(spark, folder, "property_sales"))
