@@ -299,3 +299,16 @@ def test_round_trip_notices_a_difference(spark, scratch, monkeypatch):
     with pytest.raises(ValueError, match="does not hold"):
         sync()
     assert storage_plans.read_table_at(spark, f"{scratch}/silver").count() == before
+
+
+def test_loads_are_written_without_moving_their_rows(spark, scratch, monkeypatch):
+    written = []
+
+    def write(df, dest, partition_by, **options):
+        written.append((df._jdf.queryExecution().toString(), options.get("rebalance", True)))
+
+    monkeypatch.setattr(history, "replace_partitions", write)
+    raw = _sales(spark, [_sale(i, landed=dt.datetime(2024, i + 1, 5)) for i in range(3)])
+    history.write_sales_history(raw, f"{scratch}/history")
+    assert len(written) == 3
+    assert not any(rebalance or "Exchange" in plan for plan, rebalance in written)
