@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,20 +17,66 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from erfwise.session import stored
 from erfwise.sources.growing_text import open_folder
 
 
-def read_lease_files(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
+#: Small files that one task reads, and bytes of text that it hands on at once.
+_FILES_A_TASK = 1000
+_TEXT_AT_ONCE = 8 << 20
+
+#: Files that Spark's readers pass over: hidden ones, and those in hidden folders.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^=/]*(/|$))")
+
+
+def _address(path: str) -> str:
+    """A plain path encoded as in ``_metadata.file_path``."""
+    return re.sub(r"[^\w/.!~'()*,;:$&+=@-]", lambda c: quote(c[0]) if c[0] < "\x7f" else c[0], path)
+
+
+def read_lease_files(spark: SparkSession, folder: str, pattern: str = "*.txt",
+                     listed: DataFrame | None = None) -> DataFrame:
     """One row per text file: ``source_file``, ``document_body`` (whole text), ``landed_at``.
 
-    A zero-byte file yields no row from the text reader; use
-    :func:`read_manifest` to find such files.
+    A task reads many files, as leases are small and numerous.  ``listed`` is the folder's
+    stored manifest, if there is one already.  Zero-byte files yield no row; use
+    :func:`read_manifest` to find them.
     """
-    df = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern,
-                         recursiveFileLookup=True)
-    return df.select(F.col("_metadata.file_path").alias("source_file"),
-                     F.col("value").alias("document_body"),
-                     F.col("_metadata.file_modification_time").alias("landed_at"))
+    listed = stored(read_manifest(spark, folder), "listing") if listed is None else listed
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().toString()
+    root = re.sub(r"^(\w+):///", r"\1:/", root)
+    skipped = len(folder.rstrip("/"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, plain = open_folder(folder)
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            names, texts, times = zip(*rows)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array(texts, pa.binary()).view(pa.string()),
+                 pa.array(times, pa.timestamp("us", "UTC"))], ["source_file", "document_body", "landed_at"])
+
+        for batch in batches:
+            rows, size = [], 0
+            for path, landed in zip(batch["path"].to_pylist(), batch["modified_at"].to_pylist()):
+                below = path[skipped:]
+                if _HIDDEN.search(below[1:]) or not fnmatchcase(below.rpartition("/")[2], pattern):
+                    continue
+                with system.open_input_stream(plain + below, compression=None) as text:
+                    body = text.read()
+                rows.append((root + _address(below), body, landed))
+                size += len(body)
+                if size > _TEXT_AT_ONCE:
+                    yield batch_of(rows)
+                    rows, size = [], 0
+            if rows:
+                yield batch_of(rows)
+
+    tasks = listed.count() // _FILES_A_TASK + 1
+    return (listed.where("length > 0").select("path", F.date_trunc("millisecond", "modified_at").alias("modified_at"))
+            .repartition(tasks, "path").mapInArrow(read, "source_file string, document_body string, landed_at timestamp"))
 
 
 def read_text_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

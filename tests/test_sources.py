@@ -69,3 +69,10 @@ def test_text_lines_keep_blank_lines(spark, scratch):
     _write(f"{scratch}/logs/a.log", '{"level": "INFO"}\n\n!! ALERT: X !! - y\n')
     rows = [r.value for r in files.read_text_lines(spark, f"{scratch}/logs").collect()]
     assert rows == ['{"level": "INFO"}', "", "!! ALERT: X !! - y"]
+
+
+def test_small_lease_files_share_tasks(spark, scratch):
+    for i in range(200):
+        _write(f"{scratch}/many/{i}.txt", f"made-up lease {i}\n")
+    df = files.read_lease_files(spark, f"{scratch}/many")
+    assert df.rdd.getNumPartitions() == 1 and df.select("document_body").distinct().count() == 200
