@@ -1,22 +1,20 @@
 """The region report, kept current while sales files land and correct earlier ones.
 
-The latest version of every sale is kept as state.  A new version takes back what the one
-before it had added to its region, so that a batch costs as much as it brings, however
-large the table has grown.
+The latest version of every sale is kept in a stored table.  A batch merges its rows into
+it and derives the report from the result, so that corrections replace what they correct.
+Each batch therefore reads and writes that table once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from erfwise.functions.numeric import exact_percent, exact_sum, rounded_mean
 from erfwise.functions.pricing import is_clean_sale, is_luxury
-from erfwise.session import use_keyed_state
+from erfwise.operators.sales import latest_versions
 from erfwise.streaming.runner import keep_totals
 
 #: Schema of landed sales rows.
@@ -27,75 +25,19 @@ SALE_SCHEMA = T.StructType([
     T.StructField("sq_meters", T.IntegerType()), T.StructField("source_file", T.StringType()),
     T.StructField("landed_at", T.TimestampType())])
 
-#: What tells which version of a sale is the latest, most significant first.
-_VERSION = "landed long, source_file string, price_zar long, sq_meters int, day int, region string, " \
-           "suburb string, property_type string"
-_CHANGE = "region string, landed long, sales int, price_zar long"
-
-
-def _rank(version: tuple) -> tuple:
-    """Orders versions; nulls are smallest."""
-    return tuple((value is not None, value) for value in version)
-
-
-class _LatestVersion(StatefulProcessor):
-    """For one sale: its latest version, and how a new one changes the regions."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._version = handle.getValueState("version", _VERSION)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        before = tuple(self._version.get()) if self._version.exists() else None
-        latest = before
-        for row in rows:
-            version = tuple(row)[1:]
-            if latest is None or _rank(version) > _rank(latest):
-                latest = version
-        if latest != before:
-            self._version.update(latest)
-            for sign, version in ((-1, before), (1, latest)):
-                if version:
-                    yield Row(region=version[5], landed=version[0], sales=sign, price_zar=version[2])
-
-    def close(self) -> None:
-        pass
-
-
-def region_changes(sales: DataFrame) -> DataFrame:
-    """Stream of ``region, landed, sales, price_zar``: sales that regions gain (1) or lose (-1).
-
-    ``landed`` is the landing time in microseconds.  Sales without a price or a positive
-    area are left out.
-    """
-    use_keyed_state(sales.sparkSession)
-    versions = sales.where(is_clean_sale()).select(
-        "sale_id", F.unix_micros("landed_at").alias("landed"), "source_file", "price_zar", "sq_meters",
-        F.unix_date("date").alias("day"), "region", "suburb", "property_type")
-    return versions.groupBy("sale_id").transformWithState(_LatestVersion(), _CHANGE, "append", "none")
-
-
-def _batch_sums(changes: DataFrame) -> DataFrame:
-    luxury = F.when(is_luxury(), F.col("sales")).otherwise(0)
-    return changes.groupBy("region", "landed").agg(
-        F.sum("sales").alias("sales"), exact_sum(F.col("price_zar") * F.col("sales")).alias("price"),
-        F.sum(luxury).alias("luxury"))
-
-
-def _all_sums(sums: DataFrame) -> DataFrame:
-    """Sums by region and landing time, so that the latest landing is known after a loss, too."""
-    return (sums.groupBy("region", "landed").agg(F.sum("sales").alias("sales"), exact_sum("price").alias("price"),
-                                                 F.sum("luxury").alias("luxury")).where("sales > 0"))
-
 
-def region_report(totals: DataFrame) -> DataFrame:
+def region_report(sales: DataFrame) -> DataFrame:
     """Per region: sales, rounded mean price, luxury sales and their percentage, latest landing."""
-    return (totals.groupBy("region").agg(F.sum("sales").alias("total_sales"), exact_sum("price").alias("price"),
-                                         F.sum("luxury").alias("luxury_sales"), F.max("landed").alias("landed"))
-            .select("region", "total_sales", rounded_mean(F.col("price"), F.col("total_sales")).alias("avg_price"),
-                    "luxury_sales", exact_percent(F.col("luxury_sales"), F.col("total_sales"), 1, 26).alias("luxury_pct"),
-                    F.timestamp_micros("landed").alias("last_landed_at")))
+    sums = sales.groupBy("region").agg(
+        F.count(F.lit(1)).alias("total_sales"), exact_sum("price_zar").alias("price"),
+        F.count_if(is_luxury()).alias("luxury_sales"), F.max("landed_at").alias("last_landed_at"))
+    return sums.select(
+        "region", "total_sales", rounded_mean(F.col("price"), F.col("total_sales")).alias("avg_price"),
+        "luxury_sales", exact_percent(F.col("luxury_sales"), F.col("total_sales"), 1, 26).alias("luxury_pct"),
+        "last_landed_at")
 
 
 def keep_region_report(sales: DataFrame, dest: str, checkpoint: str) -> StreamingQuery:
     """Follow a stream of sales and store the region report at ``dest`` after every batch."""
-    return keep_totals(region_changes(sales), _batch_sums, _all_sums, dest, checkpoint, region_report)
+    return keep_totals(sales, lambda batch: batch.where(is_clean_sale()), latest_versions, dest, checkpoint,
+                       region_report)
